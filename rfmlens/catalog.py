@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import detail as D
 from .plans import detail_sql as DS
+from .plans import reports as R
+from .plans import reports_sql as RS
 
 
 @dataclass(frozen=True)
@@ -48,4 +50,20 @@ JOBS: dict[str, Job] = {
     "per_country_persona_detail": _job(D.per_country_persona_detail, DS.PER_COUNTRY_PERSONA_DETAIL_SQL),
     "approx_metric_percentiles": _job(D.approx_metric_percentiles),
     "approx_persona_detail": _job(D.approx_persona_detail),
+    "portfolio_totals": _job(R.portfolio_totals, RS.PORTFOLIO_TOTALS_SQL),
+    "multi_country_customers": _job(R.multi_country_customers, RS.MULTI_COUNTRY_CUSTOMERS_SQL),
+    "persona_revenue": _job(R.persona_revenue, RS.PERSONA_REVENUE_SQL),
+    "revenue_concentration": _job(R.revenue_concentration, RS.REVENUE_CONCENTRATION_SQL),
+    "persona_value_ranking": _job(R.persona_value_ranking, RS.PERSONA_VALUE_RANKING_SQL),
+    "persona_value_ratio": _job(R.persona_value_ratio, RS.PERSONA_VALUE_RATIO_SQL),
+    "persona_group_rollup": _job(R.persona_group_rollup, RS.PERSONA_GROUP_ROLLUP_SQL),
+    "country_distribution": _job(R.country_distribution, RS.COUNTRY_DISTRIBUTION_SQL),
+    "top_countries": _job(R.top_countries, RS.TOP_COUNTRIES_SQL),
+    "country_persona_matrix": _job(R.country_persona_matrix, RS.COUNTRY_PERSONA_MATRIX_SQL),
+    "persona_profiles": _job(R.persona_profiles, RS.PERSONA_PROFILES_SQL),
+    "segment_returns": _job(R.segment_returns, RS.SEGMENT_RETURNS_SQL),
+    "top_segments_by_value": _job(R.top_segments_by_value, RS.TOP_SEGMENTS_BY_VALUE_SQL),
+    "winback_targets": _job(R.winback_targets, RS.WINBACK_TARGETS_SQL),
+    "customer_persona_rollup": _job(R.customer_persona_rollup, RS.CUSTOMER_PERSONA_ROLLUP_SQL),
+    "cohort_month_persona_mix": _job(R.cohort_month_persona_mix, RS.COHORT_MONTH_PERSONA_MIX_SQL),
 }

@@ -40,7 +40,7 @@ def scoring_lines(lines: DataFrame, window: ScoringWindow) -> DataFrame:
     return identified_lines(window_lines(lines, window.start, window.end))
 
 
-def invoice_partials(lines: DataFrame, keys: list[str]) -> DataFrame:
+def invoice_partials(lines: DataFrame, keys: list[str], with_returns: bool = False) -> DataFrame:
     """One row per (keys, invoice_no): value, units and first/last time of its lines.
 
     This is the first of two aggregation levels. Its shuffle is keyed by the
@@ -48,34 +48,55 @@ def invoice_partials(lines: DataFrame, keys: list[str]) -> DataFrame:
     all lines still spreads over many tasks; map-side partial aggregation
     collapses repeated lines before anything moves.
     """
-    return lines.groupBy(*keys, "invoice_no").agg(
+    aggs = [
         F.sum(line_value()).alias("value"),
         F.sum("quantity").alias("units"),
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
-    )
-
-
-def metrics_from_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    ]
+    if with_returns:
+        returned = F.col("quantity") < 0
+        aggs += [
+            F.sum(F.when(returned, F.col("quantity"))).alias("neg_units"),
+            F.sum(F.when(returned, line_value())).alias("neg_value"),
+            F.sum(F.when(F.col("quantity") > 0, line_value())).alias("pos_value"),
+        ]
+    return lines.groupBy(*keys, "invoice_no").agg(*aggs)
+
+
+def metrics_from_partials(partials: DataFrame, keys: list[str], with_returns: bool = False) -> DataFrame:
     """Second aggregation level: one row per segment."""
-    return partials.groupBy(*keys).agg(
+    aggs = [
         F.count("invoice_no").alias("frequency"),
         F.sum("value").alias("monetary"),
         F.sum("units").alias("total_quantity"),
         F.min("first_ts").alias("cohort_date"),
         F.max("last_ts").alias("last_order_date"),
-    )
-
-
-def segment_metrics(lines: DataFrame, keys: tuple[str, ...] | list[str] = SEGMENT_KEYS) -> DataFrame:
+    ]
+    if with_returns:
+        zero = F.lit(0).cast("decimal(38,4)")
+        aggs += [
+            F.count(F.when(F.col("invoice_no").startswith("C"), F.col("invoice_no"))).alias("cancelled_invoices"),
+            (-F.coalesce(F.sum("neg_units"), F.lit(0))).cast("bigint").alias("returned_units"),
+            (zero - F.coalesce(F.sum("neg_value"), zero)).cast("decimal(38,4)").alias("refund_value"),
+            F.sum("pos_value").cast("decimal(38,4)").alias("gross_value"),
+        ]
+    return partials.groupBy(*keys).agg(*aggs)
+
+
+def segment_metrics(
+    lines: DataFrame, keys: tuple[str, ...] | list[str] = SEGMENT_KEYS, with_returns: bool = False
+) -> DataFrame:
     """Invoice count, net spend, units and first/last invoice time per segment.
 
     ``frequency`` counts distinct non-NULL invoice numbers (cancellations
     included), ``monetary`` is the exact decimal sum of quantity * price over
     lines where both are known (NULL if none), repeated lines all count.
+    ``with_returns`` adds cancelled invoices, returned units, refunded and
+    gross value from the same two aggregation levels.
     """
     keys = list(keys)
-    return metrics_from_partials(invoice_partials(lines, keys), keys)
+    return metrics_from_partials(invoice_partials(lines, keys, with_returns), keys, with_returns)
 
 
 def add_recency(segments: DataFrame, as_of: Column) -> DataFrame:

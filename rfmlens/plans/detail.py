@@ -65,9 +65,10 @@ def kept_from_metrics(metrics: DataFrame, as_of: str, keys: list[str] | None = N
     return kept.withColumns(order_averages()).withColumn("cohort_month", cohort_month())
 
 
-def kept_segments_of(lines: DataFrame, window: ScoringWindow = REFERENCE_WINDOW) -> DataFrame:
+def kept_segments_of(lines: DataFrame, window: ScoringWindow = REFERENCE_WINDOW, with_returns: bool = False) -> DataFrame:
     """Checkpointed kept segments of ``window``; every score is computed over these."""
-    return stable(kept_from_metrics(segment_metrics(scoring_lines(lines, window)), window.as_of_ts))
+    metrics = segment_metrics(scoring_lines(lines, window), with_returns=with_returns)
+    return stable(kept_from_metrics(metrics, window.as_of_ts))
 
 
 def detail_from_kept(kept: DataFrame, rules: DataFrame, group_keys=(), method: str = "exact", accuracy=None) -> DataFrame:

@@ -97,14 +97,14 @@ vals AS (
   UNION ALL SELECT {ck}'frequency', CAST(frequency AS DECIMAL(38,4)) FROM kept
   UNION ALL SELECT {ck}'monetary', monetary FROM kept
 ),
-ranked AS (
+metric_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY {ck}metric ORDER BY value) AS rn,
          count(*) OVER (PARTITION BY {ck}metric) AS n
   FROM vals
 ),
 pct AS (
   SELECT {ck}metric, CAST(t.k AS BIGINT) AS percentile, value
-  FROM ranked JOIN range(0, 101) t(k) ON rn = greatest(1, (t.k * n + 99) // 100)
+  FROM metric_ranked JOIN range(0, 101) t(k) ON rn = greatest(1, (t.k * n + 99) // 100)
 ),
 cuts AS (SELECT {ck}{', '.join(metric_cols)} FROM pct {group_by}),
 scored AS (
