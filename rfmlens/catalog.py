@@ -16,6 +16,8 @@ from .plans import detail as D
 from .plans import detail_sql as DS
 from .plans import reports as R
 from .plans import reports_sql as RS
+from .plans import windows as W
+from .plans import windows_sql as WS
 
 
 @dataclass(frozen=True)
@@ -66,4 +68,10 @@ JOBS: dict[str, Job] = {
     "winback_targets": _job(R.winback_targets, RS.WINBACK_TARGETS_SQL),
     "customer_persona_rollup": _job(R.customer_persona_rollup, RS.CUSTOMER_PERSONA_ROLLUP_SQL),
     "cohort_month_persona_mix": _job(R.cohort_month_persona_mix, RS.COHORT_MONTH_PERSONA_MIX_SQL),
+    "persona_detail_by_window": _job(W.persona_detail_by_window, WS.PERSONA_DETAIL_BY_WINDOW_SQL),
+    "cutpoints_by_window": _job(W.cutpoints_by_window, WS.CUTPOINTS_BY_WINDOW_SQL),
+    "rfm_score_distribution_by_window": _job(W.rfm_score_distribution_by_window, WS.RFM_SCORE_DISTRIBUTION_BY_WINDOW_SQL),
+    "persona_counts_by_window": _job(W.persona_counts_by_window, WS.PERSONA_COUNTS_BY_WINDOW_SQL),
+    "segment_persona_history": _job(W.segment_persona_history, WS.SEGMENT_PERSONA_HISTORY_SQL),
+    "persona_snapshot_upsert": _job(W.persona_snapshot_upsert, WS.PERSONA_SNAPSHOT_UPSERT_SQL),
 }

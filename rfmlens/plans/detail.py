@@ -16,7 +16,7 @@ are narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import REFERENCE_WINDOW, ScoringWindow
@@ -59,9 +59,12 @@ DETAIL_COLUMNS = [
 ]
 
 
-def kept_from_metrics(metrics: DataFrame, as_of: str, keys: list[str] | None = None) -> DataFrame:
-    """Kept segments with recency, cohort month and order averages, ready to score."""
-    kept = add_recency(metrics.where(kept_filter()), ntz(as_of))
+def kept_from_metrics(metrics: DataFrame, as_of: str | Column) -> DataFrame:
+    """Kept segments with recency, cohort month and order averages, ready to score.
+
+    ``as_of`` is a timestamp text or a column (one as-of instant per window).
+    """
+    kept = add_recency(metrics.where(kept_filter()), ntz(as_of) if isinstance(as_of, str) else as_of)
     return kept.withColumns(order_averages()).withColumn("cohort_month", cohort_month())
 
 
