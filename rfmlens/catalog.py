@@ -16,6 +16,8 @@ from .plans import detail as D
 from .plans import detail_sql as DS
 from .plans import reports as R
 from .plans import reports_sql as RS
+from .plans import feed as FE
+from .plans import feed_sql as FS
 from .plans import windows as W
 from .plans import windows_sql as WS
 
@@ -74,4 +76,11 @@ JOBS: dict[str, Job] = {
     "persona_counts_by_window": _job(W.persona_counts_by_window, WS.PERSONA_COUNTS_BY_WINDOW_SQL),
     "segment_persona_history": _job(W.segment_persona_history, WS.SEGMENT_PERSONA_HISTORY_SQL),
     "persona_snapshot_upsert": _job(W.persona_snapshot_upsert, WS.PERSONA_SNAPSHOT_UPSERT_SQL),
+    "invoice_feed_ingest": _job(FE.invoice_feed_ingest, FS.INVOICE_FEED_INGEST_SQL),
+    "invoice_feed_rejects": _job(FE.invoice_feed_rejects, FS.INVOICE_FEED_REJECTS_SQL),
+    "invoice_lines_merge": _job(FE.invoice_lines_merge, FS.INVOICE_LINES_MERGE_SQL),
+    "refreshed_persona_detail": _job(FE.refreshed_persona_detail, FS.REFRESHED_PERSONA_DETAIL_SQL),
+    "invoice_feed_batch_summary": _job(FE.invoice_feed_batch_summary, FS.INVOICE_FEED_BATCH_SUMMARY_SQL),
+    "restated_invoice_changes": _job(FE.restated_invoice_changes, FS.RESTATED_INVOICE_CHANGES_SQL),
+    "persona_transitions": _job(FE.persona_transitions, FS.PERSONA_TRANSITIONS_SQL),
 }
