@@ -16,8 +16,12 @@ from .plans import detail as D
 from .plans import detail_sql as DS
 from .plans import reports as R
 from .plans import reports_sql as RS
+from .plans import extract as X
 from .plans import feed as FE
 from .plans import feed_sql as FS
+from .plans import history as H
+from .plans import history_sql as HS
+from .plans import quality as Q
 from .plans import windows as W
 from .plans import windows_sql as WS
 
@@ -83,4 +87,13 @@ JOBS: dict[str, Job] = {
     "invoice_feed_batch_summary": _job(FE.invoice_feed_batch_summary, FS.INVOICE_FEED_BATCH_SUMMARY_SQL),
     "restated_invoice_changes": _job(FE.restated_invoice_changes, FS.RESTATED_INVOICE_CHANGES_SQL),
     "persona_transitions": _job(FE.persona_transitions, FS.PERSONA_TRANSITIONS_SQL),
+    "customer_first_purchase": _job(H.customer_first_purchase, HS.CUSTOMER_FIRST_PURCHASE_SQL),
+    "cohort_retention": _job(H.cohort_retention, HS.COHORT_RETENTION_SQL),
+    "monthly_revenue_by_country": _job(H.monthly_revenue_by_country, HS.MONTHLY_REVENUE_BY_COUNTRY_SQL),
+    "invoice_lines_quality_report": _job(Q.invoice_lines_quality_report, HS.INVOICE_LINES_QUALITY_REPORT_SQL),
+    "duplicate_line_groups": _job(Q.duplicate_line_groups, HS.DUPLICATE_LINE_GROUPS_SQL),
+    "inconsistent_invoices": _job(Q.inconsistent_invoices, HS.INCONSISTENT_INVOICES_SQL),
+    "country_spelling_variants": _job(Q.country_spelling_variants, HS.COUNTRY_SPELLING_VARIANTS_SQL),
+    "approx_customers_by_country": _job(Q.approx_customers_by_country),
+    "dashboard_extract": _job(X.dashboard_extract, DS.PERSONA_DETAIL_SQL),
 }

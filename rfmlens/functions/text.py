@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +17,18 @@ def trim_ws(c: Column) -> Column:
     return F.trim(c, F.lit(_WS))
 
 
+def _normal_forms(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).strip().lower())
+
+
 def country_normal_form(c: Column) -> Column:
-    """Unicode NFC, surrounding white space removed, lower case."""
-    return F.lower(F.regexp_replace(F.call_function("normalize", c, F.lit("NFC")), r"^\s+|\s+$", ""))
+    """Unicode NFC, surrounding white space removed, lower case.
+
+    Spark has no Unicode normalisation built in, so this is an Arrow-batched
+    pandas UDF. Apply it to distinct country texts (a few hundred values),
+    never to every line.
+    """
+    return F.pandas_udf(_normal_forms, "string")(c)
 
 
 def empty_to_null(c: Column) -> Column:

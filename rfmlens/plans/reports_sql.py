@@ -7,9 +7,9 @@ from .detail_sql import REFERENCE_DETAIL_CTES, money_units, round_ratio_sql
 D = REFERENCE_DETAIL_CTES
 
 
-def pct_sql(part_units: str, whole_units: str) -> str:
-    """100 * part / whole to one decimal, from whole-number operands of equal scale."""
-    return round_ratio_sql(f"CAST({part_units} AS HUGEINT) * 1000", whole_units, 1)
+def pct_sql(part_units: str, whole_units: str, scale: int = 1) -> str:
+    """100 * part / whole to ``scale`` decimals, from whole-number operands of equal scale."""
+    return round_ratio_sql(f"CAST({part_units} AS HUGEINT) * {10 ** (scale + 2)}", whole_units, scale)
 
 
 def avg_money_sql(money: str, count: str) -> str:
