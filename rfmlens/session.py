@@ -28,16 +28,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (conf or current).rstrip("/")
 
 
-def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint and cut its lineage.
+def stable(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where a result is read by several passes (quantile sketch, bucket
     counts, final scoring): the expensive shuffle over invoice lines runs
-    once, and a lost executor re-reads checkpoint files instead of
-    recomputing the whole upstream plan.
+    exactly once, and a lost executor re-reads the written files instead of
+    recomputing the upstream plan. Unlike an RDD checkpoint of an unpersisted
+    plan, this computes ``df`` once, stores it columnar, and later passes
+    read only the columns they need.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_output_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
