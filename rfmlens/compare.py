@@ -1,6 +1,6 @@
 """Compare a Spark result with a DuckDB query over the same Parquet tables.
 
-Used by the test suite and by ``python -m rfmlens check`` to confirm that a
+Used by the test suite to confirm that a
 job returns what its reference SQL states, as a multiset of rows.
 """
 

@@ -17,7 +17,7 @@ from .history import HISTORY_START
 HISTORY_LAST_SECOND = "2011-12-09 23:59:59"
 
 
-def _checks() -> list[tuple[str, F.Column]]:
+def _check_columns() -> list[tuple[str, F.Column]]:
     ts = F.col("invoice_ts")
     out = [(f"null_{c}", F.col(c).isNull()) for c in INVOICE_LINE_COLUMNS]
     out += [
@@ -35,7 +35,7 @@ def _checks() -> list[tuple[str, F.Column]]:
 def invoice_lines_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per check over all invoice lines with its count and share of rows; fails on an empty table."""
     lines = tables.invoice_lines(spark, tables_dir)
-    checks = _checks()
+    checks = _check_columns()
     counts = lines.agg(
         F.count("*").alias("rows"), *[F.count(F.when(cond, True)).alias(name) for name, cond in checks]
     )

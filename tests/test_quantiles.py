@@ -81,3 +81,20 @@ def test_top_k_keeps_ties_at_the_cut(spark):
     got = sorted((r["id"], r["value_rank"]) for r in top_k_descending(df, "monetary", 2).collect())
     assert got == [(0, 1), (1, 2), (2, 2), (3, 2)]
     assert top_k_descending(df.where(F.lit(False)), "monetary", 3).count() == 0
+
+
+def test_approx_percentiles_small_and_large_groups_together(spark):
+    rng = random.Random(5)
+    rows = [("big", Decimal(rng.randint(0, 10**6))) for _ in range(12000)]
+    rows += [("small", Decimal(v)) for v in (5, 1, 1, 9, 3, 3, 3)]
+    df = spark.createDataFrame(rows, "g string, value decimal(38,4)")
+    got = {}
+    for r in approx_percentiles(df, ["g"], range(101), 1000).collect():
+        got.setdefault(r["g"], {})[r["percentile"]] = r["value"]
+    # The small group is below what the sketch can resolve, so it is answered exactly.
+    assert got["small"] == _brute([v for g, v in rows if g == "small"], range(101))
+    ordered = sorted(v for g, v in rows if g == "big")
+    n = len(ordered)
+    for k in range(101):
+        positions = [i + 1 for i, v in enumerate(ordered) if v == got["big"][k]]
+        assert any(abs(p - target_rank(k, n)) <= n / 1000 for p in positions)
