@@ -50,7 +50,7 @@ JOBS: dict[str, Job] = {
     "rfm_code_personas": _job(D.rfm_code_personas, DS.RFM_CODE_PERSONAS_SQL),
     "segment_order_averages": _job(D.segment_order_averages, DS.SEGMENT_ORDER_AVERAGES_SQL),
     "persona_rules_validation": _job(D.persona_rules_validation, DS.PERSONA_RULES_VALIDATION_SQL),
-    "persona_detail": _job(D.persona_detail, DS.PERSONA_DETAIL_SQL),
+    "persona_detail": _job(D.persona_detail_table, DS.PERSONA_DETAIL_SQL),
     "rfm_score_distribution": _job(D.rfm_score_distribution, DS.RFM_SCORE_DISTRIBUTION_SQL),
     "persona_summary": _job(D.persona_summary, DS.PERSONA_SUMMARY_SQL),
     "rfm_code_grid": _job(D.rfm_code_grid, DS.RFM_CODE_GRID_SQL),

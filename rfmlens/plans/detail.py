@@ -35,11 +35,17 @@ from ..operators.segments import (
     segment_metrics,
     window_lines,
 )
-from ..session import stable
+from ..session import new_output_dir, stable
 from ..sources import tables
 
 SEGMENT_METRIC_COLUMNS = ["customer_id", "country", "frequency", "monetary", "total_quantity", "cohort_date", "last_order_date"]
 
+DETAIL_SCHEMA_DDL = (
+    "customer_id bigint, cohort_date timestamp_ntz, cohort_month timestamp_ntz, country string, recency bigint, "
+    "frequency bigint, monetary decimal(38,4), r_score bigint, f_score bigint, m_score bigint, fm_score bigint, "
+    "rfm_score string, aov decimal(38,2), quantity_per_order decimal(38,2), customer_persona string"
+)
+
 DETAIL_COLUMNS = [
     "customer_id",
     "cohort_date",
@@ -176,6 +182,17 @@ def persona_detail(spark: SparkSession, tables_dir: str, window: ScoringWindow =
     return persona_detail_of(tables.invoice_lines(spark, tables_dir), tables.persona_rules(spark, tables_dir), window)
 
 
+def persona_detail_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The flagship report written as the detail table that feeds the dashboard, read back.
+
+    ``out_dir`` must not exist yet; by default a new folder under the
+    cluster's shared checkpoint folder is used.
+    """
+    out = out_dir or new_output_dir(spark, "persona-detail")
+    persona_detail(spark, tables_dir).write.mode("errorifexists").parquet(out)
+    return spark.read.schema(DETAIL_SCHEMA_DDL).parquet(out).select(*DETAIL_COLUMNS)
+
+
 def approx_persona_detail(spark: SparkSession, tables_dir: str, rank_error: float = 0.001) -> DataFrame:
     """The detail report scored against sketch quartiles (p100 exact) for very large bases."""
     return persona_detail_of(

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_output_dir
 from ..sources import tables
-from .detail import DETAIL_COLUMNS, persona_detail_of
+from .detail import DETAIL_COLUMNS, DETAIL_SCHEMA_DDL, persona_detail_of
 
-DETAIL_SCHEMA_DDL = (
-    "customer_id bigint, cohort_date timestamp_ntz, cohort_month timestamp_ntz, country string, recency bigint, "
-    "frequency bigint, monetary decimal(38,4), r_score bigint, f_score bigint, m_score bigint, fm_score bigint, "
-    "rfm_score string, aov decimal(38,2), quantity_per_order decimal(38,2), customer_persona string"
-)
 
 
 def write_extract(detail: DataFrame, out_dir: str) -> DataFrame:

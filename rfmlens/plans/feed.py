@@ -9,7 +9,7 @@ when their count allows and shuffled otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ScoringWindow
@@ -48,20 +48,34 @@ def invoice_feed_rejects(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(out)
 
 
-def winning_feed_rows(accepted: DataFrame) -> DataFrame:
-    """Accepted rows from the latest batch that mentions their invoice."""
-    latest = F.max("batch_id").over(Window.partitionBy("invoice_no"))
-    return accepted.withColumn("winning_batch", latest).where(F.col("batch_id") == F.col("winning_batch"))
+def winning_batches(accepted: DataFrame) -> DataFrame:
+    """One row per invoice number in the feed: the latest batch that mentions it.
+
+    An aggregate rather than a window over each invoice's rows, so an invoice
+    restated in a third of the feed still reduces map side to one partial row
+    per task.
+    """
+    return stable(accepted.groupBy("invoice_no").agg(F.max("batch_id").alias("winning_batch")), "feed-winners")
+
+
+def winning_feed_rows(accepted: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+    """Accepted rows from the latest batch that mentions their invoice, with ``winning_batch``."""
+    winners = winners if winners is not None else winning_batches(accepted)
+    keyed = winners.select("invoice_no", F.col("winning_batch").alias("batch_id"))
+    return join_lookup(accepted, keyed, ["invoice_no", "batch_id"], winners.count(), "left_semi").withColumn(
+        "winning_batch", F.col("batch_id")
+    )
 
 
 def merge_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """Invoice lines with every invoice the feed mentions replaced by its winning feed rows."""
-    feed_invoices = stable(accepted.select("invoice_no").distinct())
-    n = feed_invoices.count()
+    winners = winning_batches(accepted)
+    n = winners.count()
     untouched_null = lines.where(F.col("invoice_no").isNull())
-    untouched = join_lookup(lines.where(F.col("invoice_no").isNotNull()), feed_invoices, ["invoice_no"], n, "left_anti")
-    winners = FD.as_invoice_lines(winning_feed_rows(accepted))
-    return untouched_null.unionByName(untouched).unionByName(winners)
+    untouched = join_lookup(
+        lines.where(F.col("invoice_no").isNotNull()), winners.select("invoice_no"), ["invoice_no"], n, "left_anti"
+    )
+    return untouched_null.unionByName(untouched).unionByName(FD.as_invoice_lines(winning_feed_rows(accepted, winners)))
 
 
 def merged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
