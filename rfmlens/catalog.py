@@ -21,6 +21,8 @@ from .plans import feed as FE
 from .plans import feed_sql as FS
 from .plans import history as H
 from .plans import history_sql as HS
+from .plans import products as PR
+from .plans import products_sql as PRS
 from .plans import quality as Q
 from .plans import windows as W
 from .plans import windows_sql as WS
@@ -87,6 +89,8 @@ JOBS: dict[str, Job] = {
     "invoice_feed_batch_summary": _job(FE.invoice_feed_batch_summary, FS.INVOICE_FEED_BATCH_SUMMARY_SQL),
     "restated_invoice_changes": _job(FE.restated_invoice_changes, FS.RESTATED_INVOICE_CHANGES_SQL),
     "persona_transitions": _job(FE.persona_transitions, FS.PERSONA_TRANSITIONS_SQL),
+    "persona_migration_value": _job(FE.persona_migration_value, FS.PERSONA_MIGRATION_VALUE_SQL),
+    "stock_code_persona_mix": _job(PR.stock_code_persona_mix, PRS.STOCK_CODE_PERSONA_MIX_SQL),
     "customer_first_purchase": _job(H.customer_first_purchase, HS.CUSTOMER_FIRST_PURCHASE_SQL),
     "cohort_retention": _job(H.cohort_retention, HS.COHORT_RETENTION_SQL),
     "monthly_revenue_by_country": _job(H.monthly_revenue_by_country, HS.MONTHLY_REVENUE_BY_COUNTRY_SQL),

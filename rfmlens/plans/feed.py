@@ -167,28 +167,58 @@ def restated_invoice_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def persona_transitions(spark: SparkSession, tables_dir: str, from_window: int = 1, to_window: int = REFRESH_WINDOW_ID) -> DataFrame:
-    """Segments per (persona before, persona after) between two windows; '(none)' where absent.
+def transition_pairs(spark: SparkSession, tables_dir: str, from_window: int, to_window: int) -> DataFrame:
+    """Every segment scored in either window: its persona and spend in each (NULL where absent).
 
     The refresh window is scored on the merged lines, every other window on
-    the invoice lines as stored.
+    the invoice lines as stored. Both sides are one row per segment, so the
+    full outer join on the segment key is a shuffle join of segments, not
+    lines.
     """
     rules = tables.persona_rules(spark, tables_dir)
     lines = tables.invoice_lines(spark, tables_dir)
 
-    def side(window_id: int) -> DataFrame:
+    def side(window_id: int, tag: str) -> DataFrame:
         src = merged_lines(spark, tables_dir) if window_id == REFRESH_WINDOW_ID else lines
-        return persona_detail_of(src, rules, scoring_window(spark, tables_dir, window_id)).select(
-            "customer_id", "country", "customer_persona"
+        detail = persona_detail_of(src, rules, scoring_window(spark, tables_dir, window_id))
+        return detail.select(
+            F.col("customer_id").alias(f"{tag}_customer_id"),
+            F.col("country").alias(f"{tag}_country"),
+            F.col("customer_persona").alias(f"{tag}_persona"),
+            F.col("monetary").alias(f"{tag}_monetary"),
         )
 
-    a = side(from_window).withColumnRenamed("customer_persona", "from_persona")
-    b = side(to_window).withColumnRenamed("customer_persona", "to_persona").withColumnsRenamed(
-        {"customer_id": "b_customer_id", "country": "b_country"}
-    )
-    cond = (a["customer_id"] == b["b_customer_id"]) & a["country"].eqNullSafe(b["b_country"])
-    moved = a.join(b, cond, "full_outer")
+    a, b = side(from_window, "from"), side(to_window, "to")
+    cond = (a["from_customer_id"] == b["to_customer_id"]) & a["from_country"].eqNullSafe(b["to_country"])
+    return a.join(b, cond, "full_outer")
+
+
+def persona_transitions(spark: SparkSession, tables_dir: str, from_window: int = 1, to_window: int = REFRESH_WINDOW_ID) -> DataFrame:
+    """Segments per (persona before, persona after) between two windows; '(none)' where absent."""
+    moved = transition_pairs(spark, tables_dir, from_window, to_window)
     none = F.lit("(none)")
     return moved.groupBy(
         F.coalesce("from_persona", none).alias("from_persona"), F.coalesce("to_persona", none).alias("to_persona")
     ).agg(F.count("*").alias("segments"))
+
+
+def persona_migration_value(
+    spark: SparkSession, tables_dir: str, from_window: int = 1, to_window: int = REFRESH_WINDOW_ID
+) -> DataFrame:
+    """Spend carried by each persona move: per (persona before, persona after), segments and net spend in each window.
+
+    ``revenue_change`` is the later window's spend minus the earlier one's,
+    a segment absent from a window counting zero there, so the rows show
+    where the base gained and lost value as segments moved.
+    """
+    moved = transition_pairs(spark, tables_dir, from_window, to_window)
+    none = F.lit("(none)")
+    zero = F.lit(0).cast("decimal(38,4)")
+    per = moved.groupBy(
+        F.coalesce("from_persona", none).alias("from_persona"), F.coalesce("to_persona", none).alias("to_persona")
+    ).agg(
+        F.count("*").alias("segments"),
+        F.coalesce(F.sum("from_monetary"), zero).cast("decimal(38,4)").alias("revenue_before"),
+        F.coalesce(F.sum("to_monetary"), zero).cast("decimal(38,4)").alias("revenue_after"),
+    )
+    return per.withColumn("revenue_change", (F.col("revenue_after") - F.col("revenue_before")).cast("decimal(38,4)"))

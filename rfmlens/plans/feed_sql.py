@@ -131,3 +131,20 @@ SELECT coalesce(b.customer_persona, '(none)') AS from_persona, coalesce(a.custom
 FROM before b FULL OUTER JOIN after a ON a.customer_id = b.customer_id AND a.country IS NOT DISTINCT FROM b.country
 GROUP BY ALL
 """
+
+PERSONA_MIGRATION_VALUE_SQL = f"""
+WITH {VALIDATED_CTES},
+before AS (WITH {detail_ctes(_FROM_SOURCE)} SELECT customer_id, country, customer_persona, monetary FROM detail),
+after AS (WITH {detail_ctes(REFRESH_SOURCE)} SELECT customer_id, country, customer_persona, monetary FROM detail),
+per AS (
+  SELECT coalesce(b.customer_persona, '(none)') AS from_persona, coalesce(a.customer_persona, '(none)') AS to_persona,
+         count(*) AS segments,
+         CAST(coalesce(sum(b.monetary), 0) AS DECIMAL(38,4)) AS revenue_before,
+         CAST(coalesce(sum(a.monetary), 0) AS DECIMAL(38,4)) AS revenue_after
+  FROM before b FULL OUTER JOIN after a ON a.customer_id = b.customer_id AND a.country IS NOT DISTINCT FROM b.country
+  GROUP BY ALL
+)
+SELECT from_persona, to_persona, segments, revenue_before, revenue_after,
+       CAST(revenue_after - revenue_before AS DECIMAL(38,4)) AS revenue_change
+FROM per
+"""

@@ -73,11 +73,19 @@ def cohort_retention(
 
 
 def monthly_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Net revenue, invoices, active customers and lines per calendar month and country."""
+    """Net revenue, invoices, active customers and lines per calendar month and country.
+
+    Lines are first reduced to one row per (month, country, invoice,
+    customer), with map-side partial aggregation, so the two distinct counts
+    that follow expand invoice-level rows rather than every line.
+    """
     lines = tables.invoice_lines(spark, tables_dir).where(F.col("invoice_ts").isNotNull())
-    return lines.groupBy(month_start(F.col("invoice_ts")).alias("month"), "country").agg(
-        F.count("*").alias("lines"),
+    per_invoice = lines.groupBy(month_start(F.col("invoice_ts")).alias("month"), "country", "invoice_no", "customer_id").agg(
+        F.count("*").alias("n"), F.sum(line_value()).alias("value")
+    )
+    return per_invoice.groupBy("month", "country").agg(
+        F.sum("n").alias("lines"),
         F.countDistinct("invoice_no").alias("invoices"),
         F.countDistinct("customer_id").alias("customers"),
-        F.sum(line_value()).cast("decimal(38,4)").alias("net_revenue"),
-    ).select("month", "country", "lines", "invoices", "customers", "net_revenue")
+        F.sum("value").cast("decimal(38,4)").alias("net_revenue"),
+    ).select("month", "country", F.col("lines").cast("bigint"), "invoices", "customers", "net_revenue")

@@ -61,17 +61,20 @@ def duplicate_line_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inconsistent_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices whose lines disagree on time, customer or country, or mix guest and named lines."""
     lines = tables.invoice_lines(spark, tables_dir).where(F.col("invoice_no").isNotNull())
-    per = lines.groupBy("invoice_no").agg(
-        F.count("*").alias("n_lines"),
+    # Lines collapse map side to one row per distinct (invoice, time, customer, country), so the
+    # distinct counts below expand those few rows, not every line.
+    variants = lines.groupBy("invoice_no", "invoice_ts", "customer_id", "country").agg(F.count("*").alias("k"))
+    per = variants.groupBy("invoice_no").agg(
+        F.sum("k").alias("n_lines"),
         F.countDistinct("invoice_ts").alias("n_times"),
         F.countDistinct("customer_id").alias("n_customers"),
         F.countDistinct("country").alias("n_countries"),
-        F.count("customer_id").alias("named"),
+        F.sum(F.when(F.col("customer_id").isNotNull(), F.col("k")).otherwise(F.lit(0))).alias("named"),
     )
     guests = (F.col("named") > 0) & (F.col("named") < F.col("n_lines"))
     return per.withColumn("has_guest_lines", guests).where(
         (F.col("n_times") > 1) | (F.col("n_customers") > 1) | (F.col("n_countries") > 1) | F.col("has_guest_lines")
-    ).select("invoice_no", "n_lines", "n_times", "n_customers", "n_countries", "has_guest_lines")
+    ).select("invoice_no", F.col("n_lines").cast("bigint"), "n_times", "n_customers", "n_countries", "has_guest_lines")
 
 
 def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
