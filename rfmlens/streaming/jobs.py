@@ -15,6 +15,7 @@ updates its own segment or day.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -175,6 +176,35 @@ DETAIL_SCHEMA = T.StructType(
 )
 
 
+def previous_snapshot(spark: SparkSession, snapshot_dir: str, schema: T.StructType, epoch_id: int) -> DataFrame | None:
+    """The newest full snapshot written before ``epoch_id``, or None before the first one.
+
+    A replayed epoch reads the snapshot of the epoch before it, never its own
+    earlier attempt, so replaying a batch gives the same result.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    try:
+        table = spark.read.schema(full).parquet(snapshot_dir)
+    except AnalysisException:
+        return None
+    before = table.where(F.col("epoch") < F.lit(epoch_id))
+    newest = before.agg(F.max("epoch").alias("m")).collect()[0]["m"]
+    if newest is None:
+        return None
+    return before.where(F.col("epoch") == F.lit(newest)).select(*[f.name for f in schema.fields])
+
+
+def apply_changes(previous: DataFrame | None, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The previous full table with each changed key's row replaced by its new row."""
+    if previous is None:
+        return changes
+    renamed = changes.select(*[F.col(k).alias(f"__c_{k}") for k in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & previous[k].eqNullSafe(renamed[f"__c_{k}"])
+    return previous.join(renamed, cond, "left_anti").unionByName(changes)
+
+
 def run_persona_detail(
     spark: SparkSession,
     source_dir: str,
@@ -187,13 +217,20 @@ def run_persona_detail(
 ):
     """Keep segment metrics and the full detail table current; the detail is rebuilt after each batch.
 
+    Each batch applies its changed segments to the previous full segment
+    snapshot and writes the result as the snapshot of its epoch, so a batch
+    costs the size of the segment table, however long the stream has run.
     Cut points cover every kept segment seen so far, so each batch rescores
-    the whole (checkpointed) segment table, then writes a new detail version.
+    the whole snapshot, then writes a new detail version.
     """
+    keys = ["customer_id", "country"]
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        write_epoch(df, segments_dir, epoch_id)
-        segments = segment_table(spark, segments_dir)
+        write_epoch(df, f"{segments_dir}/changes", epoch_id)
+        changes = spark.read.schema(SEGMENT_SCHEMA).parquet(f"{segments_dir}/changes/epoch={epoch_id}")
+        previous = previous_snapshot(spark, f"{segments_dir}/snapshot", SEGMENT_SCHEMA, epoch_id)
+        write_epoch(apply_changes(previous, changes, keys), f"{segments_dir}/snapshot", epoch_id)
+        segments = spark.read.schema(SEGMENT_SCHEMA).parquet(f"{segments_dir}/snapshot/epoch={epoch_id}")
         kept = stable(kept_from_metrics(segments, window.as_of_ts))
         detail = detail_from_kept(kept, rules).select(*DETAIL_COLUMNS)
         write_epoch(detail, detail_dir, epoch_id)

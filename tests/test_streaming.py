@@ -1,5 +1,6 @@
 """Streaming jobs: results after a stop and restart equal the batch results, nothing counted twice."""
 
+import os
 import tempfile
 from datetime import datetime
 from decimal import Decimal
@@ -56,3 +57,18 @@ def test_daily_revenue_stream_counts_late_rows_once(spark):
         v = r["quantity"] * r["unit_price"] if r["quantity"] is not None and r["unit_price"] is not None else None
         want[k] = (n + 1, inv | ({r["invoice_no"]} if r["invoice_no"] else set()), rev if v is None else (v if rev is None else rev + v))
     assert got == {k: (n, len(inv), rev) for k, (n, inv, rev) in want.items()}
+
+
+def test_snapshot_replay_reads_the_epoch_before(spark, scratch):
+    schema = "customer_id bigint, country string, v bigint"
+    snap = os.path.join(scratch, "snapshot-replay")
+    base = spark.createDataFrame([(1, "UK", 1), (2, None, 1), (3, "FR", 1)], schema)
+    S.write_epoch(base, snap, 0)
+    changes = spark.createDataFrame([(2, None, 5), (4, "UK", 5)], schema)
+    keys = ["customer_id", "country"]
+    for attempt in range(2):  # the second attempt replays epoch 1 and must not see its own output
+        prev = S.previous_snapshot(spark, snap, base.schema, 1)
+        S.write_epoch(S.apply_changes(prev, changes, keys), snap, 1)
+        got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(f"{snap}/epoch=1").collect())
+        assert got == [(1, "UK", 1), (2, None, 5), (3, "FR", 1), (4, "UK", 5)], attempt
+    assert S.previous_snapshot(spark, os.path.join(scratch, "no-such-snapshot"), base.schema, 0) is None
