@@ -107,15 +107,70 @@ def write_epoch(df: DataFrame, table_dir: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
 
 
-def read_latest_rows(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Current table from per-epoch change files: for each key, its row from the latest epoch."""
-    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    changes = spark.read.schema(full).parquet(table_dir)
+# A keyed change table folds its change files into a full snapshot every this many epochs.
+SNAPSHOT_EVERY = 16
+
+
+def _with_epoch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+
+
+def _latest_per_key(changes: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 
+def _snapshot_before(spark: SparkSession, table_dir: str, schema: T.StructType, epoch_id: int | None):
+    """(epoch, rows) of the newest snapshot written before ``epoch_id`` (any, when None), or (None, None)."""
+    try:
+        snaps = spark.read.schema(_with_epoch(schema)).parquet(f"{table_dir}/snapshot")
+    except AnalysisException:
+        return None, None
+    if epoch_id is not None:
+        snaps = snaps.where(F.col("epoch") < F.lit(epoch_id))
+    newest = snaps.agg(F.max("epoch").alias("m")).collect()[0]["m"]
+    if newest is None:
+        return None, None
+    return newest, snaps.where(F.col("epoch") == F.lit(newest)).select(*[f.name for f in schema.fields])
+
+
+def _fold(
+    spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], upto: int | None, base_before: int | None
+) -> DataFrame:
+    base_epoch, base = _snapshot_before(spark, table_dir, schema, base_before)
+    changes = spark.read.schema(_with_epoch(schema)).parquet(f"{table_dir}/changes")
+    if upto is not None:
+        changes = changes.where(F.col("epoch") <= F.lit(upto))
+    if base_epoch is not None:
+        changes = changes.where(F.col("epoch") > F.lit(base_epoch))
+    latest = _latest_per_key(changes, schema, keys)
+    return latest if base is None else apply_changes(base, latest, keys)
+
+
+def current_rows(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """A keyed change table as it stands: the newest snapshot plus each later change, latest per key.
+
+    Reading costs the table's size plus at most ``SNAPSHOT_EVERY`` epochs of
+    changes, however long the stream has run.
+    """
+    return _fold(spark, table_dir, schema, keys, None, None)
+
+
+def write_changes(df: DataFrame, table_dir: str, epoch_id: int, schema: T.StructType, keys: list[str]) -> None:
+    """Write one batch's changed rows; every ``SNAPSHOT_EVERY`` epochs also fold them into a snapshot.
+
+    Both writes replace their own epoch's folder, so a replayed batch
+    rewrites the same files.
+    """
+    write_epoch(df, f"{table_dir}/changes", epoch_id)
+    if epoch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+        spark = df.sparkSession
+        # Built from the snapshot before this epoch, never from this epoch's own earlier attempt.
+        snapshot = _fold(spark, table_dir, schema, keys, upto=epoch_id, base_before=epoch_id)
+        write_epoch(snapshot, f"{table_dir}/snapshot", epoch_id)
+
+
 def read_latest_epoch(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """Rows of the newest complete epoch of a table rewritten whole after each batch."""
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
@@ -137,22 +192,28 @@ def _run(query_writer, checkpoint_dir: str, available_now: bool = True):
 def run_segment_metrics(spark: SparkSession, source_dir: str, state_dir: str, table_dir: str, max_files_per_trigger=None):
     """Process all available lines into the segment table (per-epoch change files)."""
     updates = segment_metric_updates(line_stream(spark, source_dir, max_files_per_trigger))
-    writer = updates.writeStream.outputMode("update").foreachBatch(lambda df, eid: write_epoch(df, table_dir, eid))
+    keys = ["customer_id", "country"]
+    writer = updates.writeStream.outputMode("update").foreachBatch(
+        lambda df, eid: write_changes(df, table_dir, eid, SEGMENT_SCHEMA, keys)
+    )
     return _run(writer, state_dir)
 
 
 def segment_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest_rows(spark, table_dir, SEGMENT_SCHEMA, ["customer_id", "country"])
+    return current_rows(spark, table_dir, SEGMENT_SCHEMA, ["customer_id", "country"])
 
 
 def run_daily_revenue(spark: SparkSession, source_dir: str, state_dir: str, table_dir: str, max_files_per_trigger=None):
     updates = daily_revenue_updates(line_stream(spark, source_dir, max_files_per_trigger))
-    writer = updates.writeStream.outputMode("update").foreachBatch(lambda df, eid: write_epoch(df, table_dir, eid))
+    keys = ["day", "country"]
+    writer = updates.writeStream.outputMode("update").foreachBatch(
+        lambda df, eid: write_changes(df, table_dir, eid, DAILY_SCHEMA, keys)
+    )
     return _run(writer, state_dir)
 
 
 def daily_revenue_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest_rows(spark, table_dir, DAILY_SCHEMA, ["day", "country"])
+    return current_rows(spark, table_dir, DAILY_SCHEMA, ["day", "country"])
 
 
 DETAIL_SCHEMA = T.StructType(

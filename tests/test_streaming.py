@@ -72,3 +72,27 @@ def test_snapshot_replay_reads_the_epoch_before(spark, scratch):
         got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(f"{snap}/epoch=1").collect())
         assert got == [(1, "UK", 1), (2, None, 5), (3, "FR", 1), (4, "UK", 5)], attempt
     assert S.previous_snapshot(spark, os.path.join(scratch, "no-such-snapshot"), base.schema, 0) is None
+
+
+def test_change_table_snapshots_equal_latest_change_per_key(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "SNAPSHOT_EVERY", 2)
+    schema = spark.createDataFrame([], "customer_id bigint, country string, v bigint").schema
+    table = os.path.join(scratch, "change-table")
+    keys = ["customer_id", "country"]
+    batches = [
+        [(1, "UK", 1), (2, None, 1)],
+        [(2, None, 2), (3, "FR", 2)],
+        [(1, "UK", 3)],
+        [(4, None, 4), (3, "FR", 4)],
+        [(2, None, 5)],
+    ]
+    want = {}
+    for epoch, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        S.write_changes(df, table, epoch, schema, keys)
+        if epoch == 3:
+            S.write_changes(df, table, epoch, schema, keys)  # a replayed batch rewrites its own files
+        want.update({(c, k): v for c, k, v in rows})
+        got = {(r["customer_id"], r["country"]): r["v"] for r in S.current_rows(spark, table, schema, keys).collect()}
+        assert got == want, epoch
+    assert os.path.isdir(os.path.join(table, "snapshot", "epoch=3"))
