@@ -33,3 +33,19 @@ def test_detail_plan_has_no_cartesian_product_or_python(spark, data_root):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_bucket_search_plans_quickly_when_joined_on(spark):
+    # A join on the bucket column pushes a filter below the search. Written as a chain of
+    # projections, the search made planning this take 7 to 9 seconds; as one fold it takes well
+    # under one.
+    import time
+    from decimal import Decimal
+
+    from rfmlens.operators.ranking import rank_descending
+
+    df = spark.createDataFrame([(i, Decimal(i * 37 % 1000)) for i in range(2000)], "id bigint, monetary decimal(38,4)")
+    ranked = rank_descending(df, "monetary")
+    start = time.perf_counter()
+    ranked._jdf.queryExecution().executedPlan()
+    assert time.perf_counter() - start < 3.0
