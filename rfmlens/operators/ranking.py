@@ -35,7 +35,9 @@ def rank_descending(df: DataFrame, value: str, out: str = "value_rank", ranges:
     # At most `ranges` boundaries, carried as a literal array in the projection.
     bounds = F.array(*[F.lit(c) for c in cuts]).cast("array<double>")
     placed = count_at_most(distinct.withColumn("__b", bounds), "__x", "__b", "__r", len(cuts) + 1).drop("__b")
-    counts = sorted((r["__r"], r["n"]) for r in placed.groupBy("__r").agg(F.sum("__c").alias("n")).collect())
+    per_range = placed.groupBy("__r").agg(F.sum("__c").alias("n"), F.count("*").alias("d")).collect()
+    counts = sorted((r["__r"], r["n"]) for r in per_range)
+    n_distinct = sum(r["d"] for r in per_range)
     above, offsets = 0, []
     for r, n in reversed(counts):
         offsets.append((r, above))
@@ -47,7 +49,10 @@ def rank_descending(df: DataFrame, value: str, out: str = "value_rank", ranges:
         .withColumn(out, F.lit(1) + F.col("__above") + F.coalesce(F.sum("__c").over(inside), F.lit(0)))
         .select(value, F.col(out).cast("bigint").alias(out))
     )
-    return df.join(ranked, value, "left")
+    # One row per distinct value: broadcast when the count just measured allows, so the rows are
+    # not shuffled by value (a value held by a third of them would fill one task); else a
+    # shuffle join, where adaptive execution splits a hot value's partition.
+    return join_lookup(df, ranked, [value], n_distinct, "left")
 
 
 def top_k_descending(df: DataFrame, value: str, k: int, out: str = "value_rank") -> DataFrame:
