@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .exact_copies import exact_groups
+from .near_vectors import near_vectors
 from .page_text import with_main_text
 from .personal_data import BASE_DETECTORS, with_personal_data
 from .piece_codec import with_pieces
@@ -91,3 +92,8 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return with_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.95 or more."""
+    return near_vectors(_table(spark, tables_dir, "embeddings"))
