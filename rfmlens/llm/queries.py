@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .exact_copies import exact_groups
+from .mixture import text_topic, with_mixture
+from .near_texts import near_texts
 from .near_vectors import near_vectors
 from .page_text import with_main_text
 from .personal_data import BASE_DETECTORS, with_personal_data
@@ -97,3 +99,14 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and component of every embedding at a cosine of 0.95 or more."""
     return near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of every document among those whose 3-word shingle sets are at least 90 % alike."""
+    return near_texts(_table(spark, tables_dir, "documents"))
+
+
+def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability with which each document enters the training mix, and whether it was drawn."""
+    docs = _table(spark, tables_dir, "documents").withColumn("topic", text_topic(F.col("text")))
+    return with_mixture(docs).select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
