@@ -35,7 +35,7 @@ def component_of(links: DataFrame) -> DataFrame:
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     pairs, before = stable(pairs.distinct(), "links"), None
     while True:
-        pairs = stable(_to_smallest(_to_smallest(pairs, True).distinct(), False).distinct(), "links")
+        pairs = stable(_to_smallest(_to_smallest(pairs, True), False).distinct(), "links")
         found = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if found == before:
             break

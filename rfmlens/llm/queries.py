@@ -19,6 +19,7 @@ from .page_text import with_main_text
 from .personal_data import BASE_DETECTORS, with_personal_data
 from .piece_codec import with_pieces
 from .quality import fit_quality, with_quality
+from .repeated_passages import without_repeats
 from .token_counts import with_token_count
 
 CONTEXT_TOKENS = 4096
@@ -110,3 +111,11 @@ def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability with which each document enters the training mix, and whether it was drawn."""
     docs = _table(spark, tables_dir, "documents").withColumn("topic", text_topic(F.col("text")))
     return with_mixture(docs).select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier one holds."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return without_repeats(docs).select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
+    )
