@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest row count of a driver-built lookup table that is shipped to every
@@ -16,16 +18,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Reliable checkpoints and job outputs that must outlive an executor go
-    here. The setting belongs to the cluster; this library never invents one.
+    here. The setting belongs to the cluster. Only a session on one machine
+    (a ``local`` master) may go without: it gets a temporary folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if current is None:
+    if sc.getCheckpointDir() is None:
         if not conf:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+            if not re.match(r"local(\[|$)", sc.master):
+                raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+            conf = "file://" + tempfile.mkdtemp(prefix="rfmlens-")
         sc.setCheckpointDir(conf)
-    return (conf or current).rstrip("/")
+    return (conf or sc.getCheckpointDir()).rstrip("/")
 
 
 def stable(df: DataFrame, purpose: str = "stage") -> DataFrame:
@@ -49,14 +53,6 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition that treats NULL keys as equal (a NULL country is a segment)."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def join_lookup(
     big: DataFrame,
     small: DataFrame,
