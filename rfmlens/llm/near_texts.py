@@ -1,11 +1,12 @@
 """Near-duplicate texts by an exact Jaccard join of their shingle sets.
 
 Two sets that are similar enough share a shingle among the first few of each, in
-any order that all documents follow. Frequent shingles would make such prefixes
-costly: every document that holds one becomes a candidate. So the cost is
-measured first, and a prefix is lengthened by one shingle for each frequent one
-in it. A pair must then share correspondingly more of its prefixes, and so at
-least one shingle that is not frequent: only those serve as join keys.
+any order that all documents follow. Frequent shingles make such prefixes
+costly, as every document that holds one becomes a candidate. So prefixes are
+lengthened by some shingles, of which a pair must then share correspondingly
+more. The candidates that each shingle costs are counted, and every document
+leaves out as many of its costliest ones as its prefix was lengthened by: of the
+shingles that a pair must share, the cheapest is left in both.
 
 Documents with equal sets collapse to one before the join, and candidates are
 compared in tiles of bounded size that return a spanning tree of links, not all
@@ -18,32 +19,25 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import stable
+from ..session import join_lookup, stable
 from .components import component_of
 from .shingles import shingle_sets
 
-FREQUENT = 64  # documents with a shingle in their prefix from which on it counts as frequent
-FREQUENT_LISTED = 500_000  # frequent shingles sent to the tasks at the most (8 bytes each); any choice gives the same links
 TILE_ROWS = 384  # documents of a candidate group that are compared at once
 COLUMNS = 4096
 
 
-def prefix_length(size: int, percent: int) -> int:
-    """Shingles of which a set of ``size`` shares at least one with every set that reaches ``percent`` similarity."""
-    return size - -(-percent * size // 100) + 1
+def prefix_lengths(size: int, percent: int) -> tuple[int, int]:
+    """Length of a set's prefix, and how many of its shingles are in excess of the one that must be shared.
 
-
-def prefix_of(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
-    """The join keys of a sorted set, the length of its prefix, and how many of its prefix a partner must share."""
-    least = prefix_length(len(shingles), percent)
-    common = np.isin(shingles, frequent) if len(frequent) else np.zeros(len(shingles), bool)
-    rare = np.flatnonzero(~common)
-    length = int(rare[least - 1]) + 1 if len(rare) >= least else len(shingles)
-    keys = np.concatenate([shingles[rare[:least]], shingles[common][: max(0, least - len(rare))]])
-    return keys, length, length - least + 1
+    Of two sets that reach ``percent`` similarity, the prefixes share more than either's excess.
+    """
+    least = -(-percent * size // 100)  # shingles of this set that a similar one holds
+    excess = least // 8
+    return size - least + 1 + excess, excess
 
 
 def _product(sets: list[np.ndarray]) -> np.ndarray:
@@ -64,19 +58,11 @@ def _product(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def linked_pairs(sets: list[np.ndarray], frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def linked_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs (i < j) of sets whose Jaccard similarity reaches ``percent``."""
-    prefixes = [prefix_of(s, frequent, percent) for s in sets]
-    needed = np.array([p[2] for p in prefixes])
-    shared = _product([s[: p[1]] for s, p in zip(sets, prefixes)])
-    i, j = np.nonzero(np.triu(shared >= np.minimum.outer(needed, needed), 1))
-    if not len(i):
-        return i, j
-    kept, where = np.unique(np.r_[i, j], return_inverse=True)
-    both = _product([sets[k] for k in kept])[where[: len(i)], where[len(i) :]].astype(np.int64)
+    both = _product(sets).astype(np.int64)
     sizes = np.array([len(s) for s in sets])
-    linked = 100 * both >= percent * (sizes[i] + sizes[j] - both)
-    return i[linked], j[linked]
+    return np.nonzero(np.triu(100 * both >= percent * (sizes[:, None] + sizes - both), 1))
 
 
 def _set_name(shingles: np.ndarray) -> int:
@@ -85,7 +71,7 @@ def _set_name(shingles: np.ndarray) -> int:
     return int((spread ^ (spread >> np.uint64(29))).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _tile_links(tile: pa.Table, frequent: np.ndarray, percent: int, words: int) -> pa.Table:
+def _tile_links(tile: pa.Table, percent: int, words: int) -> pa.Table:
     """Links that connect the documents of each candidate group of a tile."""
     names, groups, block = (tile[c].to_numpy() for c in ("node", "group", "block"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
@@ -98,7 +84,7 @@ def _tile_links(tile: pa.Table, frequent: np.ndarray, percent: int, words: int)
     a, b = [], []
     order = np.argsort(groups[rows], kind="stable")
     for own in np.split(order, np.flatnonzero(np.diff(groups[rows][order])) + 1) if len(rows) else []:
-        i, j = linked_pairs([sets[k] for k in own], frequent, percent)
+        i, j = linked_pairs([sets[k] for k in own], percent)
         root = np.arange(len(own))
         if low != high:  # pairs within a block are compared in that block's own tile
             across = block[rows[own[i]]] != block[rows[own[j]]]
@@ -110,7 +96,7 @@ def _tile_links(tile: pa.Table, frequent: np.ndarray, percent: int, words: int)
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3, percent: int = 90, frequent_from: int = FREQUENT, tile_rows: int = TILE_ROWS) -> DataFrame:
+def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3, percent: int = 90, tile_rows: int = TILE_ROWS) -> DataFrame:
     """One row per document: the size of its shingle set, and its component of similar documents.
 
     Documents link when the Jaccard similarity of their sets of ``words``-word
@@ -120,43 +106,43 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", word
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
-    def described(frequent: np.ndarray, named: bool):
-        @F.arrow_udf("struct<n: bigint, node: bigint, keys: array<bigint>>")
-        def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                size, node, keys = [], [], []
-                for found in shingle_sets(batch, words):
-                    size.append(len(found))
-                    node.append(_set_name(found) if named and len(found) else None)
-                    keys.append(prefix_of(found, frequent, percent)[0].view(np.int64) if len(found) else [])
-                ends = np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32)
-                flat = np.concatenate([np.empty(0, np.int64), *keys]).astype(np.int64)
-                yield pa.StructArray.from_arrays([pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.ListArray.from_arrays(ends, flat)], names=["n", "node", "keys"])
-
-        return describe(F.col("text"))
-
-    none = np.empty(0, np.uint64)
-    costs = docs.select(F.explode(described(none, False)["keys"]).alias("key")).groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= frequent_from)
-    listed = costs.orderBy(F.desc("n"), "key").limit(FREQUENT_LISTED).select("key").toArrow()
-    frequent = np.sort(listed["key"].to_numpy().view(np.uint64))
-
-    rows = stable(docs.select("doc_id", described(frequent, True).alias("set")).select("doc_id", "set.*"), "shingle-keys")
+    @F.arrow_udf("struct<n: bigint, node: bigint, excess: int, keys: array<bigint>>")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            size, node, over, keys = [], [], [], [np.empty(0, np.uint64)]
+            for found in shingle_sets(batch, words):
+                length, excess = prefix_lengths(len(found), percent) if len(found) else (0, 0)
+                size.append(len(found)), over.append(excess), keys.append(found[:length])
+                node.append(_set_name(found) if length else None)
+            ends = np.cumsum([len(k) for k in keys]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.concatenate(keys).view(np.int64))
+            yield pa.StructArray.from_arrays([pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(over, pa.int32()), lists], names=["n", "node", "excess", "keys"])
+
+    rows = stable(docs.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*"), "shingle-keys")
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
-    keys = rows.select("node", F.explode("keys").alias("key")).distinct()
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
-    group = component_of(keys.join(shared, "key").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
+    keys = rows.select("node", "excess", F.explode("keys").alias("key"))
+    costs = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("cost"))
+    shared = keys.join(costs.where("first < last").select("key", "cost"), "key").distinct()
+    own = Window.partitionBy("node")
+    cheap = F.row_number().over(own.orderBy("cost", "key")) <= F.count("*").over(own) - F.col("excess")
+    stars = shared.withColumn("cheap", cheap).where("cheap")
+    # a bucket's star starts at the smallest node that kept the key
+    centres = stars.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last").drop("last")
+    group = component_of(stars.select("node", "key").join(centres, "key").select(F.col("node").alias("a"), F.col("centre").alias("b")))
     members = stable(group.withColumnRenamed("component", "group").join(nodes, "node"), "candidates")
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    packs = F.lit(max(1, members.count() // tile_rows))
+    candidates = members.count()
+    packs = F.lit(max(1, candidates // tile_rows))
     placed = (
         members.join(sizes, "group")
         .withColumn("blocks", F.ceil(F.col("size") / tile_rows).cast("int"))
         .withColumn("pack", F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod(F.hash("group"), packs)))  # small groups travel together
         .withColumn("block", F.pmod(F.hash("node"), "blocks"))
     )
-    texts = docs.join(placed, docs["doc_id"].eqNullSafe(placed["least"])).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    texts = join_lookup(docs, placed.withColumnRenamed("least", "doc_id"), ["doc_id"], candidates)  # texts stay in place while the candidates are few
+    texts = texts.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiles = texts.select("node", "group", "block", "text", "pack", "blocks", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
-    links = tiles.groupBy("pack", "blocks", "low", "high").applyInArrow(lambda tile: _tile_links(tile, frequent, percent, words), "a bigint, b bigint")
+    links = tiles.groupBy("pack", "blocks", "low", "high").applyInArrow(lambda tile: _tile_links(tile, percent, words), "a bigint, b bigint")
     component = component_of(links).join(nodes, "node")
     named = component.groupBy("component").agg(F.min("least").alias("component_id"))
     known = nodes.join(component.select("node", "component"), "node", "left").join(named, "component", "left")
