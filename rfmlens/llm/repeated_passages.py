@@ -209,7 +209,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     runs = stable(source.mapInArrow(sort_runs, f"part: int, {RUN}, {SPANS}"), "suffix-runs")
     merged = runs.where("part is not null").drop("row", "spans").groupBy("part").applyInArrow(lambda t: _merged_spans(t, length), SPANS)
-    spans = merged.unionByName(runs.where("part is null").select("row", "spans")).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("__spans"))
+    spans = merged.unionByName(runs.where("part is null").select("row", "spans")).groupBy(F.col("row").alias("__of")).agg(F.flatten(F.collect_list("spans")).alias("__spans"))
 
     @F.arrow_udf("struct<kept: binary, removed: bigint, runs: bigint>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -223,6 +223,6 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             out.append({"kept": np.frombuffer(value, np.uint8)[~gone].tobytes(), "removed": int(gone.sum()), "runs": int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1))})
         return pa.array(out, pa.struct([("kept", pa.binary()), ("removed", pa.int64()), ("runs", pa.int64())]))
 
-    joined = keyed.join(spans, F.col("__row") == spans["row"], "left").withColumn("__cut", cut(whole, F.col("__spans")))
+    joined = keyed.join(spans, F.col("__row") == F.col("__of"), "left").withColumn("__cut", cut(whole, F.col("__spans")))
     new = {"kept_bytes": F.col("__cut")["kept"], "n_removed": F.col("__cut")["removed"], "n_spans": F.col("__cut")["runs"]}
     return joined.withColumns(new).select(*[c for c in docs.columns if c not in new], *new)
