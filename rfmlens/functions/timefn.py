@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 
 def ts_text(value: str | datetime) -> str:
-    """Canonical ``YYYY-MM-DD HH:MM:SS`` text for a window bound."""
+    """Text of a window bound, with fractions of a second where it has any."""
     if isinstance(value, datetime):
-        return value.strftime("%Y-%m-%d %H:%M:%S")
+        return value.isoformat(sep=" ")
     return value
 
 
@@ -30,7 +30,7 @@ def whole_days(start: Column, end: Column) -> Column:
     Calendar-day differences (``datediff``) count midnights instead and are
     one too high for an evening purchase.
     """
-    return F.timestamp_diff("DAY", start, end)
+    return F.extract(F.lit("DAY"), end - start).cast("bigint")
 
 
 def month_start(ts: Column) -> Column:

@@ -74,7 +74,7 @@ def validate_rules(rules: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("rfm_code").orderBy("rule_order").rowsBetween(Window.unboundedPreceding, -1)
     out = codes.withColumns(
         {
-            "is_valid": F.coalesce(F.col("rfm_code").rlike("^[1-4]{3}$"), F.lit(False)),
+            "is_valid": F.coalesce(F.col("rfm_code").rlike(r"^[1-4]{3}\z"), F.lit(False)),
             "shadowed_by": F.min("rule_order").over(earlier),
         }
     )

@@ -163,27 +163,13 @@ def approx_percentiles(
     One aggregation with map-side partial sketches, no sort. Values pass
     through the sketch unchanged, so every answer is an observed value.
     Spark's sketch can miss by one rank beyond its stated error, so it runs
-    at twice the asked accuracy; a group too small for that to fit inside
-    ``n / accuracy`` ranks (fewer than ``2 * accuracy`` values) is answered
-    by the exact method, which on so few values costs no more.
+    at ten times the asked accuracy, with each probability a little lower so
+    that rounding never asks for the next rank.
     """
     pcts = sorted({int(p) for p in percentiles})
     present = values.where(F.col("value").isNotNull())
-    sizes = present.groupBy(*keys).agg(F.count("*").alias("n"))
-    small = sizes.where(F.col("n") < 2 * accuracy).select(*keys)
-    n_small = small.count()
-    if n_small:
-        small_vals = join_lookup(present, small, keys, n_small, "left_semi")
-        large_vals = join_lookup(present, small, keys, n_small, "left_anti")
-        exact = exact_percentiles(small_vals, keys, pcts)
-        if n_small == sizes.count():
-            return exact
-        return exact.unionByName(_sketch_percentiles(large_vals, keys, pcts, 2 * accuracy))
-    return _sketch_percentiles(present, keys, pcts, 2 * accuracy)
-
-
-def _sketch_percentiles(present: DataFrame, keys: list[str], pcts: list[int], accuracy: int) -> DataFrame:
-    probs = [p / 100 for p in pcts]
+    probs = [max(0.0, p / 100 - 1e-9) for p in pcts]
+    accuracy = 10 * accuracy
     agg = present.groupBy(*keys).agg(
         F.percentile_approx("value", probs, accuracy).alias("q"),
         F.min("value").alias("lo"),

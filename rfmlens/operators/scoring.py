@@ -20,7 +20,6 @@ from ..functions.numeric import half_up_mean
 from ..session import join_lookup
 from .quantiles import approx_percentiles, cutpoint_rows, exact_percentiles, metric_values
 
-SCORE_COLUMNS = ["r_score", "f_score", "m_score", "fm_score", "rfm_score"]
 
 
 def quartile_bucket(x: Column, p25: Column, p50: Column, p75: Column, p100: Column) -> Column:
@@ -87,13 +86,6 @@ def score_segments(
     """
     group_keys = list(group_keys)
     pct = metric_percentiles(kept, group_keys, QUARTILES, method, accuracy)
-    if method == "approx":
-        # The top cut point must be the true maximum, or the largest value scores NULL.
-        exact_max = metric_values(kept, group_keys).groupBy(*group_keys, "metric").agg(F.max("value").alias("mx"))
-        pct = (
-            pct.join(exact_max, group_keys + ["metric"], "left") if group_keys else pct.join(exact_max, ["metric"], "left")
-        )
-        pct = pct.withColumn("value", F.when(F.col("percentile") == 100, F.col("mx")).otherwise(F.col("value"))).drop("mx")
     cuts = cutpoint_rows(pct, group_keys)
     return attach_scores(kept, cuts, group_keys)
 

@@ -7,20 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import new_output_dir
 from ..sources import tables
 from .detail import DETAIL_COLUMNS, DETAIL_SCHEMA_DDL, persona_detail_of
-
+from .reports import write_delimited
 
 
 def write_extract(detail: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``detail`` to ``out_dir`` (must be new) as Parquet and as CSV with a header; read the Parquet back.
+    """Write ``detail`` to ``out_dir`` as Parquet and as CSV with a header; read the Parquet back.
 
-    Both writes use ``errorifexists``, so an existing folder is never partly
-    overwritten; each write commits through Spark's output committer.
+    ``out_dir`` must not exist yet: nothing is written into an existing folder.
     """
-    detail.write.mode("errorifexists").parquet(f"{out_dir}/parquet")
     spark = detail.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        raise FileExistsError(out_dir)
+    detail.write.mode("errorifexists").parquet(f"{out_dir}/parquet")
     typed = spark.read.schema(DETAIL_SCHEMA_DDL).parquet(f"{out_dir}/parquet")
-    typed.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/csv")
-    return spark.read.schema(DETAIL_SCHEMA_DDL).parquet(f"{out_dir}/parquet").select(*DETAIL_COLUMNS)
+    write_delimited(typed, f"{out_dir}/csv")
+    return typed.select(*DETAIL_COLUMNS)
 
 
 def dashboard_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

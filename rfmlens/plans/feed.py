@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..config import ScoringWindow
 from ..functions.text import trim_ws
-from ..session import join_lookup, new_output_dir, stable
+from ..functions.timefn import ts_text
+from ..session import BROADCAST_ROW_LIMIT, join_lookup, new_output_dir, stable
 from ..sources import feed as FD
 from ..sources import tables
 from ..sources.tables import INVOICE_LINE_COLUMNS, INVOICE_LINES_SCHEMA
@@ -71,11 +72,9 @@ def merge_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """Invoice lines with every invoice the feed mentions replaced by its winning feed rows."""
     winners = winning_batches(accepted)
     n = winners.count()
-    untouched_null = lines.where(F.col("invoice_no").isNull())
-    untouched = join_lookup(
-        lines.where(F.col("invoice_no").isNotNull()), winners.select("invoice_no"), ["invoice_no"], n, "left_anti"
-    )
-    return untouched_null.unionByName(untouched).unionByName(FD.as_invoice_lines(winning_feed_rows(accepted, winners)))
+    # Lines without an invoice number match no winner, so the anti join keeps them.
+    untouched = lines.join(F.broadcast(winners) if n <= BROADCAST_ROW_LIMIT else winners, "invoice_no", "left_anti")
+    return untouched.select(*lines.columns).unionByName(FD.as_invoice_lines(winning_feed_rows(accepted, winners)))
 
 
 def merged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,8 +93,7 @@ def invoice_lines_merge(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def scoring_window(spark: SparkSession, tables_dir: str, window_id: int = REFRESH_WINDOW_ID) -> ScoringWindow:
     """One row of scoring_windows as a ScoringWindow."""
     row = window_rows(tables.scoring_windows(spark, tables_dir), [window_id])[0]
-    fmt = "%Y-%m-%d %H:%M:%S"
-    return ScoringWindow(row["window_start"].strftime(fmt), row["window_end"].strftime(fmt), row["as_of"].strftime(fmt))
+    return ScoringWindow(*[ts_text(row[c]) for c in ("window_start", "window_end", "as_of")])
 
 
 def refreshed_persona_detail(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.numeric import percent
 from ..functions.timefn import month_start, ntz
 from ..operators.segments import identified_lines, line_value
-from ..session import join_lookup
 from ..sources import tables
 
 # The recorded history: first and last instant of the invoice table's period.
@@ -61,8 +60,7 @@ def cohort_retention(
         "cohort_size",
         F.explode(F.sequence(F.lit(0), F.months_between(last_month, "cohort_month").cast("int"))).alias("month_offset"),
     ).withColumn("month_offset", F.col("month_offset").cast("bigint"))
-    n_cells = grid.count()
-    out = join_lookup(grid, counts, ["cohort_month", "month_offset"], n_cells, "left")
+    out = grid.join(counts, ["cohort_month", "month_offset"], "left")
     return out.select(
         "cohort_month",
         "month_offset",

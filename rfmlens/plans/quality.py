@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import percent
 from ..functions.text import country_normal_form
 from ..functions.timefn import ntz
-from ..session import join_lookup
 from ..sources import tables
 from ..sources.tables import INVOICE_LINE_COLUMNS
 from .history import HISTORY_START
@@ -83,9 +82,8 @@ def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame
     per_text = lines.groupBy("country").agg(F.count("*").alias("lines"), F.countDistinct("customer_id").alias("customers"))
     # The normal form is computed once per distinct text, not per line.
     forms = per_text.withColumn("normal_form", country_normal_form(F.col("country")))
-    shared = forms.groupBy("normal_form").agg(F.count("*").alias("n_variants")).where(F.col("n_variants") > 1)
-    n = shared.count()
-    return join_lookup(forms, shared, ["normal_form"], n).select("country", "normal_form", "n_variants", "lines", "customers")
+    variants = F.count("*").over(Window.partitionBy("normal_form"))
+    return forms.withColumn("n_variants", variants).where("n_variants > 1").select("country", "normal_form", "n_variants", "lines", "customers")
 
 
 def approx_customers_by_country(spark: SparkSession, tables_dir: str, relative_error: float = 0.01) -> DataFrame:

@@ -137,7 +137,7 @@ def persona_group_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     all_seg, all_rev = totals["s"] or 0, totals["r"]
     members = tables.persona_groups(spark, tables_dir).distinct()
     joined = members.join(per, members["persona"] == per["customer_persona"], "left")
-    zero = F.lit(0).cast("decimal(38,4)")
+    zero, none = F.lit(0).cast("decimal(38,4)"), F.lit(0).cast("decimal(38,1)")
     grouped = joined.groupBy("group_name").agg(
         F.coalesce(F.sum("segments"), F.lit(0)).cast("bigint").alias("segments"),
         F.coalesce(F.sum("revenue"), zero).cast("decimal(38,4)").alias("revenue"),
@@ -145,9 +145,9 @@ def persona_group_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.select(
         "group_name",
         "segments",
-        percent(F.col("segments"), F.lit(all_seg)).alias("pct_segments"),
+        F.coalesce(percent(F.col("segments"), F.lit(all_seg)), none).alias("pct_segments"),
         "revenue",
-        percent(F.col("revenue"), F.lit(all_rev).cast("decimal(38,4)"), 1, 4, 4).alias("pct_revenue"),
+        F.coalesce(percent(F.col("revenue"), F.lit(all_rev).cast("decimal(38,4)"), 1, 4, 4), none).alias("pct_revenue"),
     )
 
 
@@ -259,8 +259,9 @@ def winback_list(detail: DataFrame, persona: str = "At Risk") -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
-    """Write ``df`` as comma-separated text files with a header line into a new folder."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    """Write ``df`` as comma-separated text files with a header line into a new folder, white space as it is."""
+    as_is = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("errorifexists").options(header=True, **as_is).csv(path)
 
 
 def winback_targets(

@@ -19,8 +19,10 @@ share cut points) over one checkpoint of all windows' kept segments.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -195,26 +197,36 @@ SNAPSHOT_SCHEMA = T.StructType(
 )
 
 
+COMMIT_SCHEMA = "window_id bigint, version bigint, run string"
+
+
 def upsert_persona_snapshot(spark: SparkSession, tables_dir: str, table_path: str, window_ids: list[int]) -> None:
-    """Write the detail of ``window_ids`` into the snapshot table, replacing only those windows' slices.
+    """Replace the slices of ``window_ids`` in the snapshot table by their current detail.
 
-    The table is partitioned by window_id and written with dynamic partition
-    overwrite: each run replaces exactly the slices it writes, in one commit,
-    so a run stopped midway leaves earlier slices intact and rerunning it
-    gives the same table.
+    The rows are written to a folder of their own first. One small commit file
+    then names that run as the current one of its windows, also of those
+    without any row. A run stopped before its commit changes nothing.
     """
+    run = uuid.uuid4().hex
     detail = persona_detail_by_window(spark, tables_dir, window_ids)
-    (
-        detail.select(*[f.name for f in SNAPSHOT_SCHEMA.fields])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("window_id")
-        .parquet(table_path)
-    )
+    detail.select(*[f.name for f in SNAPSHOT_SCHEMA.fields]).write.parquet(f"{table_path}/slices/run={run}")
+    newest = _commits(spark, table_path).agg(F.max("version")).first()[0] or 0
+    rows = [(int(w), newest + 1, run) for w in window_ids]
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_path}/commits")
+
+
+def _commits(spark: SparkSession, table_path: str) -> DataFrame:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_path}/commits")
+    except AnalysisException:  # no run has committed yet
+        return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
 def read_persona_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(table_path).select(*WINDOW_DETAIL_COLUMNS)
+    """The rows of each window's current run."""
+    current = _commits(spark, table_path).groupBy("window_id").agg(F.max_by("run", "version").alias("run"))
+    slices = spark.read.schema(f"{SNAPSHOT_SCHEMA.toDDL()}, run string").parquet(f"{table_path}/slices")
+    return slices.join(current, ["window_id", "run"], "left_semi").select(*WINDOW_DETAIL_COLUMNS)
 
 
 def persona_snapshot_upsert(

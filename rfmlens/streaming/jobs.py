@@ -15,6 +15,8 @@ updates its own segment or day.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,7 +177,8 @@ def read_latest_epoch(spark: SparkSession, table_dir: str, schema: T.StructType)
     """Rows of the newest complete epoch of a table rewritten whole after each batch."""
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
     table = spark.read.schema(full).parquet(table_dir)
-    newest = table.select(F.max("epoch").alias("m")).collect()[0]["m"]
+    # Taken from the files' names: the newest epoch may have no rows.
+    newest = max(int(re.search(r"epoch=(\d+)", path)[1]) for path in table.inputFiles())
     return table.where(F.col("epoch") == F.lit(newest)).select(*[f.name for f in schema.fields])
 
 
