@@ -1,12 +1,20 @@
 """Remove passages that an earlier document already holds, by a distributed merge sort of suffixes.
 
-Every position of a text starts a suffix, of which the first ``LENGTH`` bytes
-count. Tasks sort the suffixes of a few documents into runs. What a run can
-decide by itself stays there, so a passage copied a thousand times leaves a run
-once. The rest is exchanged by key range, front-coded: each suffix as the length
-of the prefix it shares with the one before it and the bytes after that. A loser
-tree merges the runs of a range by these lengths and only compares bytes beyond
-the prefixes known to be equal.
+A suffix starts at every byte, which is far too many to exchange. So only some
+are sorted, at anchors: the anchor of a string of ``length`` bytes is where its
+gram with the smallest hash starts, hence equal strings have equal anchors. The
+strings next to each other that have the same anchor are one item, whose key is
+the suffix at the anchor followed by the bytes before it, backwards.
+
+1. Texts are gathered into runs and written once.
+2. Grams that only one document holds are told apart by their hashes.
+3. Tasks sort the items of the other grams of each run. What a run can decide by
+   itself stays there, so a passage copied a thousand times leaves a run once.
+4. The sorted rest is exchanged, front-coded: each key as the length of the
+   prefix it shares with the one before it and the bytes after that. A loser tree
+   merges the runs by these lengths and only compares bytes beyond the prefixes
+   known to be equal. Items that share a gram but not the whole key are then
+   compared string by string, so results are exact.
 """
 
 from __future__ import annotations
@@ -21,52 +29,101 @@ from pyspark.sql import functions as F
 from ..session import stable
 
 LENGTH = 50
-RUN_BYTES = 1 << 20  # text that is sorted at once
-RANGE_BYTES = 8 << 20  # text whose suffixes one task merges, on average
-SAMPLED_SUFFIXES = 20_000  # suffixes from which the bounds of the ranges are taken
+GRAM = 24  # bytes of an anchor's gram, three machine words
+RUN_BYTES = 2 << 20  # text that is sorted at once
+PART_BYTES = 16 << 20  # text whose items one task merges, on average
+COMPARED_KEYS = 50_000  # keys whose strings are compared at once, but for those of one gram
 LAST = np.iinfo(np.int64).max  # the order of a document without an id
 
-RUN = "lead: binary, tails: binary, orders: binary, rows: binary, starts: binary"
-SPANS = "row: bigint, spans: array<struct<a: int, b: int>>"
+RUN = "run: bigint, text: binary, sizes: binary, orders: binary, rows: binary, offsets: binary"
+SORTED = "part: int, lead: binary, tails: binary, orders: binary, rows: binary, starts: binary"
+SPANS = "row: bigint, spans: binary"
+
+
+def _anchors(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each item in some texts laid end to end: its anchor, first string, number of strings and the anchor gram's hash."""
+    none = np.empty(0, np.int64)
+    if len(data) < length:
+        return none, none, none, none.astype(np.uint64)
+    words = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view("<u8").ravel()
+    grams = len(data) - GRAM + 1
+    hashes = words[:grams] * np.uint64(0x9E3779B97F4A7C15)
+    hashes += words[8 : 8 + grams] * np.uint64(0xC2B2AE3D27D4EB4F)
+    hashes += words[16 : 16 + grams] * np.uint64(0x165667B19E3779F9)
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    low = np.uint64(max(1, int(grams).bit_length()))
+    least = (hashes >> low << low) | np.arange(grams, dtype=np.uint64)
+    reach, width = length - GRAM + 1, 1
+    while 2 * width <= reach:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    if width < reach:
+        least = np.minimum(least[: len(least) - reach + width], least[reach - width :])
+    inside = np.ones(len(data), bool)
+    for end in np.cumsum(sizes):
+        inside[max(0, end - length + 1) : end] = False
+    first = np.flatnonzero(inside[: len(least)])
+    anchor = (least[first] & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
+    new = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]]) if len(anchor) else none
+    return anchor[new], first[new], np.diff(np.r_[new, len(anchor)]), hashes[anchor[new]]
+
+
+def _gram_codes(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part that each gram belongs to, and 32 bits that tell it from others there."""
+    return (hashes >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | (hashes & np.uint64(0xFFFFFFFF))
 
 
-def _spans(rows: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, list[dict]]]:
-    """Starts of repeated suffixes as half-open ranges, per document."""
-    order = np.lexsort((starts, rows))
-    rows, starts = rows[order], starts[order]
-    new = np.r_[True, (rows[1:] != rows[:-1]) | (starts[1:] != starts[:-1] + 1)] if len(rows) else np.empty(0, bool)
-    first = np.flatnonzero(new)
-    last = np.r_[first[1:], len(rows)] - 1 if len(first) else first
-    for own in np.split(np.arange(len(first)), np.flatnonzero(np.diff(rows[first])) + 1) if len(first) else []:
-        yield int(rows[first[own[0]]]), [{"a": int(starts[first[k]]), "b": int(starts[last[k]]) + 1} for k in own]
+def _keys(data: np.ndarray, anchor: np.ndarray, first: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    """One row per item: the suffix at its anchor, the bytes before it backwards, and the lengths of both."""
+    reach = length - GRAM + 1
+    before = anchor - first
+    after = np.arange(length) < (count + length - 1 - before)[:, None]
+    right = np.where(after, data[np.minimum(anchor[:, None] + np.arange(length), len(data) - 1)], 0)
+    left = np.where(np.arange(reach - 1) < before[:, None], data[np.maximum(anchor[:, None] - 1 - np.arange(reach - 1), 0)], 0)
+    return np.hstack([right, left, before[:, None] + 1, count[:, None]]).astype(np.uint8)
 
 
 def _earliest(same: np.ndarray, orders: np.ndarray) -> np.ndarray:
-    """For sorted suffixes, the smallest document order among those equal to each; ``same``: equal to the one before."""
+    """For sorted rows, the smallest document order among those equal to each; ``same``: equal to the one before."""
     first = np.flatnonzero(~same)
     return np.repeat(np.minimum.reduceat(orders, first), np.diff(np.r_[first, len(orders)])) if len(orders) else orders
 
 
-def _sorted_run(texts: list[bytes], orders: list[int], rows: list[int], length: int):
-    """Sorted suffixes of some texts as a byte matrix, shared prefix lengths, and where each comes from."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    sizes = np.array([len(t) for t in texts])
-    begins = np.cumsum(sizes) - sizes
-    count = np.maximum(sizes - length + 1, 0)
-    which = np.repeat(np.arange(len(texts)), count)
-    start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    if not len(start):
-        return None
-    windows = np.lib.stride_tricks.sliding_window_view(data, length)[begins[which] + start]
-    by = np.argsort(np.ascontiguousarray(windows).view(f"S{length}").ravel(), kind="stable")
-    windows, which, start = windows[by], which[by], start[by]
-    return windows, _shared(windows), np.array(orders)[which], np.array(rows)[which], start.astype(np.int32)
-
-
-def _shared(windows: np.ndarray) -> np.ndarray:
+def repeated_strings(keys: np.ndarray, shared: np.ndarray, orders: np.ndarray, length: int) -> np.ndarray:
+    """For sorted items, which of each one's strings a document with a smaller order holds as well."""
+    reach = length - GRAM + 1
+    counted = np.arange(reach) < keys[:, -1:]
+    same = shared == keys.shape[1]
+    earliest = _earliest(same, orders)
+    first = np.flatnonzero(~same)
+    kind = np.cumsum(~same) - 1
+    gram = np.cumsum(shared[first] < GRAM) - 1
+    several = np.flatnonzero(np.bincount(gram)[gram] > 1)
+    held = np.zeros((len(first), reach), bool)
+    at = 0
+    while at < len(several):
+        to = np.searchsorted(gram[several], gram[several[min(at + COMPARED_KEYS, len(several)) - 1]], "right")
+        chosen = several[at:to]
+        key, own = keys[first[chosen]].astype(np.uint8), earliest[first[chosen]]
+        before = key[:, -2:-1].astype(np.int64) - 1
+        place = np.arange(length + reach - 1)
+        source = np.where(place < before, length + before - 1 - place, np.minimum(place - before, length - 1))
+        which, string = np.nonzero(counted[first[chosen]])
+        strings = np.lib.stride_tricks.sliding_window_view(np.take_along_axis(key, source, 1), length, axis=1)[which, string]
+        by = np.argsort(np.ascontiguousarray(strings).view(f"S{length}").ravel(), kind="stable")
+        strings, which, string = strings[by], which[by], string[by]
+        equal = np.r_[False, (strings[1:] == strings[:-1]).all(axis=1)]
+        held[chosen[which], string] = _earliest(equal, own[which]) < own[which]
+        at = to
+    return counted & (held[kind] | (orders > earliest)[:, None])
+
+
+def _shared(keys: np.ndarray) -> np.ndarray:
     """Length of the prefix that each row shares with the row before it."""
-    differ = windows[1:] != windows[:-1]
-    return np.r_[0, np.where(differ.any(axis=1), differ.argmax(axis=1), windows.shape[1])].astype(np.uint8)
+    differ = keys[1:] != keys[:-1]
+    return np.r_[0, np.where(differ.any(axis=1), differ.argmax(axis=1), keys.shape[1])].astype(np.uint8)[: len(keys)]
 
 
 def front_coded(windows: np.ndarray, shared: np.ndarray) -> bytes:
@@ -132,93 +189,147 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[tuple[in
     return order, shared
 
 
+def _span_table(rows: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """Ranges of string starts, packed as pairs, one row per document."""
+    by = np.lexsort((begins, rows))
+    rows, pairs = rows[by], np.stack([begins, ends], 1)[by].astype(np.int32)
+    first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]]) if len(rows) else np.empty(0, np.int64)
+    spans = [pairs[a:b].tobytes() for a, b in zip(first, np.r_[first[1:], len(rows)].astype(np.int64))]
+    return pa.table({"row": pa.array(rows[first], pa.int64()), "spans": pa.array(spans, pa.binary())})
+
+
 def _merged_spans(table: pa.Table, length: int) -> pa.Table:
-    """Repeated suffixes found among the runs of one key range."""
-    runs, sources = [], []
+    """Repeated strings found among the runs of one part."""
+    width = 2 * length - GRAM + 2
+    runs, sources, keys = [], [], []
     for row in table.to_pylist():
         shared = np.frombuffer(row["lead"], np.uint8)
-        flat = front_decoded(shared, row["tails"], length).tobytes()
-        runs.append(([flat[k : k + length] for k in range(0, len(flat), length)], shared.tolist()))
+        keys.append(front_decoded(shared, row["tails"], width))
+        flat = keys[-1].tobytes()
+        runs.append(([flat[k : k + width] for k in range(0, len(flat), width)], shared.tolist()))
         sources.append((np.frombuffer(row["orders"], np.int64), np.frombuffer(row["rows"], np.int64), np.frombuffer(row["starts"], np.int32)))
     order, shared = merge_runs(runs)
     run, index = np.array(order, dtype=np.int64).reshape(-1, 2).T
     first = np.cumsum([0, *[len(s[0]) for s in sources]])[run] + index
     orders, rows, starts = (np.concatenate([s[k] for s in sources])[first] for k in range(3))
-    repeated = orders > _earliest(np.array(shared) == length, orders)
-    return _span_table(rows[repeated], starts[repeated])
+    repeated = repeated_strings(np.concatenate(keys)[first], np.array(shared), orders, length)
+    edges = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    (item, begin), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+    return _span_table(rows[item], starts[item] + begin, starts[item] + end)
 
 
-def _span_table(rows: np.ndarray, starts: np.ndarray) -> pa.Table:
-    found = list(_spans(rows, starts))
-    kind = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
-    return pa.table({"row": pa.array([r for r, _ in found], pa.int64()), "spans": pa.array([s for _, s in found], kind)})
+def _gathered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Texts laid end to end in runs of about ``RUN_BYTES``; longer ones as pieces that overlap by a string less one byte."""
+    pieces, size = [], 0
 
+    def run() -> pa.RecordBatch:
+        texts, orders, rows, offsets = zip(*pieces)
+        packed = (b"".join(texts), np.array([len(t) for t in texts]), np.array(orders), np.array(rows), np.array(offsets))
+        return pa.RecordBatch.from_arrays([pa.array([p if isinstance(p, bytes) else p.astype(np.int64).tobytes()], pa.binary()) for p in packed], names=["text", "sizes", "orders", "rows", "offsets"])
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[int], list[int]]]:
-    """Documents gathered to about ``RUN_BYTES``; a longer text is a run of its own."""
-    texts, orders, rows, size = [], [], [], 0
     for batch in batches:
-        for order, row, text in zip(batch["order"].to_pylist(), batch["row"].to_pylist(), batch["text"]):
-            texts.append(text.as_py()), orders.append(order), rows.append(row)
-            size += len(texts[-1])
-            if size >= RUN_BYTES:
-                yield texts, orders, rows
-                texts, orders, rows, size = [], [], [], 0
-    if texts:
-        yield texts, orders, rows
-
-
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, range_bytes: int = RANGE_BYTES) -> DataFrame:
+        for order, row, value in zip(batch["order"].to_pylist(), batch["row"].to_pylist(), batch["text"]):
+            text = value.as_py()
+            for offset in range(0, len(text) - length + 1, RUN_BYTES):
+                pieces.append((text[offset : offset + RUN_BYTES + length - 1], order, row, offset))
+                size += len(pieces[-1][0])
+                if size >= RUN_BYTES:
+                    yield run()
+                    pieces, size = [], 0
+    if pieces:
+        yield run()
+
+
+def _run_items(row: dict, length: int):
+    """The text of a run, its items, and the document order, row and offset of each."""
+    data = np.frombuffer(row["text"], np.uint8)
+    sizes, orders, rows, offsets = (np.frombuffer(row[c], np.int64) for c in ("sizes", "orders", "rows", "offsets"))
+    anchor, first, count, hashes = _anchors(data, sizes, length)
+    ends = np.cumsum(sizes)
+    piece = np.searchsorted(ends, first, "right")
+    return data, anchor, first, count, hashes, orders[piece], rows[piece], first - (ends - sizes)[piece] + offsets[piece]
+
+
+def _shared_grams(table: pa.Table) -> pa.Table:
+    """For each run's grams of one part, whether several documents hold them, as bits."""
+    grams = [np.frombuffer(g, np.uint32) for g in table["grams"].to_pylist()]
+    several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(g)) for s, g in zip(table["several"].to_pylist(), grams)]
+    _, which = np.unique(np.concatenate(grams), return_inverse=True)
+    found = np.bincount(which, weights=1 + np.concatenate(several))[which] > 1
+    bits = [np.packbits(b).tobytes() for b in np.split(found, np.cumsum([len(g) for g in grams])[:-1])]
+    return pa.table({"of": table["run"], "part": table["part"], "bits": pa.array(bits, pa.binary()), "n": pa.array([len(g) for g in grams], pa.int32())})
+
+
+def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, part_bytes: int = PART_BYTES) -> DataFrame:
     """Add the remaining bytes of each text as ``kept_bytes``, with ``n_removed`` bytes and ``n_spans`` removed runs.
 
-    A byte goes when a string of ``length`` bytes that covers it also starts in a
-    document with a smaller id. Texts are taken as UTF-8; a null text is empty. A
-    null id counts as larger than all others, and rows with equal ids don't remove
-    each other's passages. Columns with the three names are replaced.
+    A byte goes when a string of ``length`` bytes (24 to 120) that covers it also
+    starts in a document with a smaller id. Texts are taken as UTF-8; a null text is
+    empty. A null id counts as larger than all others, and rows with equal ids don't
+    remove each other's passages. Columns with the three names are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
     keyed = docs.withColumn("__row", F.xxhash64(F.col(doc_id), F.col(text)))
     source = keyed.select(F.coalesce(F.col(doc_id), F.lit(LAST)).cast("long").alias("order"), F.col("__row").alias("row"), whole.alias("text"))
-    source = source.where(F.octet_length("text") >= length)
-    total = source.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    position = F.pmod(F.xxhash64("row", F.lit(1)), F.octet_length("text") - length + 1).cast("int") + 1
-    drawn = source.select(F.substring("text", position, F.lit(length)).alias("s"), F.xxhash64("row").alias("h")).orderBy("h", "s").limit(SAMPLED_SUFFIXES)
-    sample = sorted({bytes(r["s"]) for r in drawn.select("s").collect()})
-    ranges = min(max(1, -(-total // range_bytes)), max(1, len(sample)))
-    bounds = np.array([sample[k * len(sample) // ranges] for k in range(1, ranges)], dtype=f"S{length}")
+    gathered = source.where(F.octet_length("text") >= length).mapInArrow(lambda b: _gathered(b, length), RUN.split(", ", 1)[1])
+    runs = stable(gathered.select(F.monotonically_increasing_id().alias("run"), "*"), "text-runs")
+    parts = max(1, -(-(runs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // part_bytes))
+
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                _, _, _, _, hashes, orders, _, _ = _run_items(row, length)
+                codes, which = np.unique(_gram_codes(hashes, parts), return_inverse=True)
+                low, high = np.full(len(codes), LAST), np.full(len(codes), -LAST)
+                np.minimum.at(low, which, orders), np.maximum.at(high, which, orders)
+                owners, begins = np.unique(codes >> np.uint64(32), return_index=True)
+                ends = np.r_[begins[1:], len(codes)].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(owners.astype(np.int32)), pa.array([row["run"]] * len(owners), pa.int64()),
+                    pa.array([codes[a:b].astype(np.uint32).tobytes() for a, b in zip(begins, ends)], pa.binary()),
+                    pa.array([np.packbits(low[a:b] < high[a:b]).tobytes() for a, b in zip(begins, ends)], pa.binary()),
+                ], names=["part", "run", "grams", "several"])
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("lead", "tails", "orders", "rows", "starts")], ("row", pa.int64()), ("spans", pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())])))])
-        for texts, orders, rows in _groups(batches):
-            run = _sorted_run(texts, orders, rows, length)
-            if run is None:
-                continue
-            windows, shared, orders, rows, starts = run
-            repeated = orders > _earliest(shared == length, orders)
-            own = _span_table(rows[repeated], starts[repeated]).to_pylist()
-            left = ~repeated
-            windows, orders, rows, starts = windows[left], orders[left], rows[left], starts[left]
-            cuts = np.searchsorted(np.ascontiguousarray(windows).view(f"S{length}").ravel(), bounds)
-            out = []
-            for part, (a, b) in enumerate(zip(np.r_[0, cuts], np.r_[cuts, len(windows)])):
-                if a < b:
-                    lead = _shared(windows[a:b])
-                    blobs = (lead.tobytes(), front_coded(windows[a:b], lead), orders[a:b].tobytes(), rows[a:b].tobytes(), starts[a:b].tobytes())
-                    out.append({"part": part, **dict(zip(("lead", "tails", "orders", "rows", "starts"), blobs))})
-            yield pa.RecordBatch.from_pylist(out + own, schema=schema)
-
-    runs = stable(source.mapInArrow(sort_runs, f"part: int, {RUN}, {SPANS}"), "suffix-runs")
-    merged = runs.where("part is not null").drop("row", "spans").groupBy("part").applyInArrow(lambda t: _merged_spans(t, length), SPANS)
-    spans = merged.unionByName(runs.where("part is null").select("row", "spans")).groupBy(F.col("row").alias("__of")).agg(F.flatten(F.collect_list("spans")).alias("__spans"))
+        schema = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("lead", "tails", "orders", "rows", "starts")], ("row", pa.int64()), ("spans", pa.binary())])
+        for batch in batches:
+            for row in batch.to_pylist():
+                data, anchor, first, count, hashes, orders, rows, starts = _run_items(row, length)
+                codes, which = np.unique(_gram_codes(hashes, parts), return_inverse=True)
+                answers = sorted(row["found"], key=lambda f: f["part"])
+                shared = np.concatenate([np.unpackbits(np.frombuffer(f["bits"], np.uint8), count=f["n"]) for f in answers]).astype(bool)
+                at = np.flatnonzero(shared[which])
+                keys = _keys(data, anchor[at], first[at], count[at], length)
+                by = np.argsort(np.ascontiguousarray(keys).view(f"S{keys.shape[1]}").ravel(), kind="stable")
+                by = by[np.argsort(codes[which[at[by]]] >> np.uint64(32), kind="stable")]
+                at, keys = at[by], keys[by]
+                again = orders[at] > _earliest(_shared(keys) == keys.shape[1], orders[at])
+                own = _span_table(rows[at[again]], starts[at[again]], (starts + count)[at[again]]).to_pylist()
+                at, keys = at[~again], keys[~again]
+                owners, begins = np.unique(codes[which[at]] >> np.uint64(32), return_index=True)
+                out = []
+                for part, a, b in zip(owners.tolist(), begins, np.r_[begins[1:], len(at)].astype(np.int64)):
+                    lead = _shared(keys[a:b])
+                    blobs = (lead, front_coded(keys[a:b], lead), orders[at[a:b]], rows[at[a:b]], starts[at[a:b]].astype(np.int32))
+                    out.append({"part": part, **{c: v if isinstance(v, bytes) else v.tobytes() for c, v in zip(("lead", "tails", "orders", "rows", "starts"), blobs)}})
+                yield pa.RecordBatch.from_pylist(out + own, schema=schema)
+
+    grams = runs.mapInArrow(list_grams, "part: int, run: bigint, grams: binary, several: binary")
+    answers = grams.groupBy("part").applyInArrow(_shared_grams, "of: bigint, part: int, bits: binary, n: int")
+    found = stable(answers.groupBy("of").agg(F.collect_list(F.struct("part", "bits", "n")).alias("found")), "shared-grams")
+    lists = stable(runs.join(found, F.col("run") == F.col("of")).drop("of").mapInArrow(sort_runs, f"{SORTED}, {SPANS}"), "suffix-runs")
+    merged = lists.where("part is not null").drop("row", "spans").groupBy("part").applyInArrow(lambda t: _merged_spans(t, length), SPANS)
+    every = merged.unionByName(lists.where("part is null").select("row", "spans"))
+    spans = stable(every.groupBy(F.col("row").alias("__of")).agg(F.collect_list("spans").alias("__spans")), "repeated-spans")
 
     @F.arrow_udf("struct<kept: binary, removed: bigint, runs: bigint>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
         for value, ranges_of in zip(texts.to_pylist(), found.to_pylist()):
             change = np.zeros(len(value) + 1, dtype=np.int64)
-            for span in ranges_of or ():
-                change[span["a"]] += 1
-                change[span["b"] + length - 1] -= 1
+            ranges = np.frombuffer(b"".join(ranges_of or ()), np.int32).reshape(-1, 2)
+            np.add.at(change, ranges[:, 0], 1)
+            np.add.at(change, ranges[:, 1] + length - 1, -1)
             gone = np.cumsum(change)[:-1] > 0
             out.append({"kept": np.frombuffer(value, np.uint8)[~gone].tobytes(), "removed": int(gone.sum()), "runs": int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1))})
         return pa.array(out, pa.struct([("kept", pa.binary()), ("removed", pa.int64()), ("runs", pa.int64())]))
