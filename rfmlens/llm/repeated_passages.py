@@ -35,9 +35,9 @@ PART_BYTES = 16 << 20  # text whose items one task merges, on average
 COMPARED_KEYS = 50_000  # keys whose strings are compared at once, but for those of one gram
 LAST = np.iinfo(np.int64).max  # the order of a document without an id
 
-RUN = "run: bigint, text: binary, sizes: binary, orders: binary, rows: binary, offsets: binary"
-SORTED = "part: int, lead: binary, tails: binary, orders: binary, rows: binary, starts: binary"
-SPANS = "row: bigint, spans: binary"
+RUN = "bytes: bigint, text: binary, sizes: binary, orders: binary, rows: binary, offsets: binary"
+SORTED = "part: int, lead: binary, tails: binary, orders: binary, rows: binary, starts: binary, decided: binary"
+SPANS = "row: bigint, begin: bigint, end: bigint"
 
 
 def _anchors(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -189,25 +189,33 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[tuple[in
     return order, shared
 
 
-def _span_table(rows: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Table:
-    """Ranges of string starts, packed as pairs, one row per document."""
+def _spans(rows: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Ranges of string starts as (row, begin, end); those that touch become one."""
     by = np.lexsort((begins, rows))
-    rows, pairs = rows[by], np.stack([begins, ends], 1)[by].astype(np.int32)
-    first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]]) if len(rows) else np.empty(0, np.int64)
-    spans = [pairs[a:b].tobytes() for a, b in zip(first, np.r_[first[1:], len(rows)].astype(np.int64))]
-    return pa.table({"row": pa.array(rows[first], pa.int64()), "spans": pa.array(spans, pa.binary())})
+    rows, begins, ends = rows[by], begins[by], ends[by]
+    new = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]) | (begins[1:] != ends[:-1])][: len(rows)])
+    return np.stack([rows[new], begins[new], ends[np.r_[new[1:], len(rows)][: len(new)] - 1]], 1).astype(np.int64)
+
+
+def _span_table(spans: list[np.ndarray]) -> pa.Table:
+    return pa.table(dict(zip(("row", "begin", "end"), np.concatenate([np.empty((0, 3), np.int64), *spans]).T.copy())))
 
 
 def _merged_spans(table: pa.Table, length: int) -> pa.Table:
-    """Repeated strings found among the runs of one part."""
+    """Repeated strings found among the runs of one part, beside those that the runs had found themselves."""
+    decided = [np.frombuffer(d, np.int64).reshape(-1, 3) for d in table["decided"].drop_null().to_pylist()]
+    table = table.filter(table["lead"].is_valid())
+    if not len(table):
+        return _span_table(decided)
     width = 2 * length - GRAM + 2
     runs, sources, keys = [], [], []
     for row in table.to_pylist():
         shared = np.frombuffer(row["lead"], np.uint8)
-        keys.append(front_decoded(shared, row["tails"], width))
+        tails = pa.decompress(row["tails"], int(width * len(shared) - shared.sum(dtype=np.int64)), "zstd")
+        keys.append(front_decoded(shared, tails, width))
         flat = keys[-1].tobytes()
         runs.append(([flat[k : k + width] for k in range(0, len(flat), width)], shared.tolist()))
-        sources.append((np.frombuffer(row["orders"], np.int64), np.frombuffer(row["rows"], np.int64), np.frombuffer(row["starts"], np.int32)))
+        sources.append([np.frombuffer(pa.decompress(row[c], len(shared) * 8, "zstd"), np.int64) for c in ("orders", "rows", "starts")])
     order, shared = merge_runs(runs)
     run, index = np.array(order, dtype=np.int64).reshape(-1, 2).T
     first = np.cumsum([0, *[len(s[0]) for s in sources]])[run] + index
@@ -215,7 +223,7 @@ def _merged_spans(table: pa.Table, length: int) -> pa.Table:
     repeated = repeated_strings(np.concatenate(keys)[first], np.array(shared), orders, length)
     edges = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (item, begin), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-    return _span_table(rows[item], starts[item] + begin, starts[item] + end)
+    return _span_table([*decided, _spans(rows[item], starts[item] + begin, starts[item] + end)])
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -224,8 +232,8 @@ def _gathered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
     def run() -> pa.RecordBatch:
         texts, orders, rows, offsets = zip(*pieces)
-        packed = (b"".join(texts), np.array([len(t) for t in texts]), np.array(orders), np.array(rows), np.array(offsets))
-        return pa.RecordBatch.from_arrays([pa.array([p if isinstance(p, bytes) else p.astype(np.int64).tobytes()], pa.binary()) for p in packed], names=["text", "sizes", "orders", "rows", "offsets"])
+        packed = [pa.compress(b"".join(texts), "zstd", asbytes=True), *[np.array(c, np.int64).tobytes() for c in ([len(t) for t in texts], orders, rows, offsets)]]
+        return pa.RecordBatch.from_arrays([pa.array([size], pa.int64()), *[pa.array([p], pa.binary()) for p in packed]], names=["bytes", "text", "sizes", "orders", "rows", "offsets"])
 
     for batch in batches:
         for order, row, value in zip(batch["order"].to_pylist(), batch["row"].to_pylist(), batch["text"]):
@@ -242,7 +250,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
 def _run_items(row: dict, length: int):
     """The text of a run, its items, and the document order, row and offset of each."""
-    data = np.frombuffer(row["text"], np.uint8)
+    data = np.frombuffer(pa.decompress(row["text"], row["bytes"], "zstd"), np.uint8)
     sizes, orders, rows, offsets = (np.frombuffer(row[c], np.int64) for c in ("sizes", "orders", "rows", "offsets"))
     anchor, first, count, hashes = _anchors(data, sizes, length)
     ends = np.cumsum(sizes)
@@ -271,9 +279,9 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
     keyed = docs.withColumn("__row", F.xxhash64(F.col(doc_id), F.col(text)))
     source = keyed.select(F.coalesce(F.col(doc_id), F.lit(LAST)).cast("long").alias("order"), F.col("__row").alias("row"), whole.alias("text"))
-    gathered = source.where(F.octet_length("text") >= length).mapInArrow(lambda b: _gathered(b, length), RUN.split(", ", 1)[1])
+    gathered = source.where(F.octet_length("text") >= length).mapInArrow(lambda b: _gathered(b, length), RUN)
     runs = stable(gathered.select(F.monotonically_increasing_id().alias("run"), "*"), "text-runs")
-    parts = max(1, -(-(runs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // part_bytes))
+    parts = max(1, -(-(runs.agg(F.sum("bytes")).first()[0] or 0) // part_bytes))
 
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -291,7 +299,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 ], names=["part", "run", "grams", "several"])
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("lead", "tails", "orders", "rows", "starts")], ("row", pa.int64()), ("spans", pa.binary())])
+        schema = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("lead", "tails", "orders", "rows", "starts", "decided")]])
         for batch in batches:
             for row in batch.to_pylist():
                 data, anchor, first, count, hashes, orders, rows, starts = _run_items(row, length)
@@ -304,32 +312,32 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 by = by[np.argsort(codes[which[at[by]]] >> np.uint64(32), kind="stable")]
                 at, keys = at[by], keys[by]
                 again = orders[at] > _earliest(_shared(keys) == keys.shape[1], orders[at])
-                own = _span_table(rows[at[again]], starts[at[again]], (starts + count)[at[again]]).to_pylist()
+                own = {"part": row["run"] % parts, "decided": _spans(rows[at[again]], starts[at[again]], (starts + count)[at[again]]).tobytes()}
                 at, keys = at[~again], keys[~again]
                 owners, begins = np.unique(codes[which[at]] >> np.uint64(32), return_index=True)
                 out = []
                 for part, a, b in zip(owners.tolist(), begins, np.r_[begins[1:], len(at)].astype(np.int64)):
                     lead = _shared(keys[a:b])
-                    blobs = (lead, front_coded(keys[a:b], lead), orders[at[a:b]], rows[at[a:b]], starts[at[a:b]].astype(np.int32))
-                    out.append({"part": part, **{c: v if isinstance(v, bytes) else v.tobytes() for c, v in zip(("lead", "tails", "orders", "rows", "starts"), blobs)}})
-                yield pa.RecordBatch.from_pylist(out + own, schema=schema)
+                    blobs = {"tails": front_coded(keys[a:b], lead), "orders": orders[at[a:b]].tobytes(), "rows": rows[at[a:b]].tobytes(), "starts": starts[at[a:b]].tobytes()}
+                    out.append({"part": part, "lead": lead.tobytes(), **{c: pa.compress(v, "zstd", asbytes=True) for c, v in blobs.items()}})
+                yield pa.RecordBatch.from_pylist([own, *out], schema=schema)
 
     grams = runs.mapInArrow(list_grams, "part: int, run: bigint, grams: binary, several: binary")
     answers = grams.groupBy("part").applyInArrow(_shared_grams, "of: bigint, part: int, bits: binary, n: int")
     found = stable(answers.groupBy("of").agg(F.collect_list(F.struct("part", "bits", "n")).alias("found")), "shared-grams")
-    lists = stable(runs.join(found, F.col("run") == F.col("of")).drop("of").mapInArrow(sort_runs, f"{SORTED}, {SPANS}"), "suffix-runs")
-    merged = lists.where("part is not null").drop("row", "spans").groupBy("part").applyInArrow(lambda t: _merged_spans(t, length), SPANS)
-    every = merged.unionByName(lists.where("part is null").select("row", "spans"))
-    spans = stable(every.groupBy(F.col("row").alias("__of")).agg(F.collect_list("spans").alias("__spans")), "repeated-spans")
+    lists = runs.join(found, F.col("run") == F.col("of")).drop("of").mapInArrow(sort_runs, SORTED)
+    every = lists.groupBy("part").applyInArrow(lambda t: _merged_spans(t, length), SPANS)
+    spans = stable(every.groupBy(F.col("row").alias("__of")).agg(F.collect_list(F.struct("begin", "end")).alias("__spans")), "repeated-spans")
 
     @F.arrow_udf("struct<kept: binary, removed: bigint, runs: bigint>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
-        for value, ranges_of in zip(texts.to_pylist(), found.to_pylist()):
+        for value, own in zip(texts.to_pylist(), found):
             change = np.zeros(len(value) + 1, dtype=np.int64)
-            ranges = np.frombuffer(b"".join(ranges_of or ()), np.int32).reshape(-1, 2)
-            np.add.at(change, ranges[:, 0], 1)
-            np.add.at(change, ranges[:, 1] + length - 1, -1)
+            if own.is_valid:
+                begins, ends = (np.asarray(c) for c in own.values.flatten())
+                np.add.at(change, begins, 1)
+                np.add.at(change, ends + length - 1, -1)
             gone = np.cumsum(change)[:-1] > 0
             out.append({"kept": np.frombuffer(value, np.uint8)[~gone].tobytes(), "removed": int(gone.sum()), "runs": int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1))})
         return pa.array(out, pa.struct([("kept", pa.binary()), ("removed", pa.int64()), ("runs", pa.int64())]))
