@@ -5,6 +5,11 @@ teasers and notices have paths of their own. So text length and punctuation are
 gathered per path, not per block: a one-word paragraph counts with its long
 neighbours. The ratios are smoothed in page order, fused into one score per
 path, and the paths above a threshold give the content.
+
+Article tags and class names weigh these scores but decide nothing alone, as
+teaser cards are articles too and a wrapper of the whole page may be named after
+its sidebar. An article counts by the share of the page's text that it holds, and
+a name that speaks against a part is ignored where nearly all text lies in it.
 """
 
 from __future__ import annotations
@@ -20,8 +25,8 @@ from pyspark.sql import functions as F
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that hold no article text, and words that mark such parts in class, id and role.
-LEFT_OUT = frozenset("nav footer aside form script style noscript template iframe object svg math canvas button select textarea dialog menu head title audio video".split())
+# Elements that hold no article text, and words that mostly mark such parts in class, id and role.
+LEFT_OUT = frozenset("nav footer aside script style noscript template iframe object svg math canvas button select textarea dialog menu head title audio video".split())
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
     "disclaimer discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo "
@@ -36,29 +41,37 @@ TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]{0,5000}+"|'[^']{
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 RAW_TEXT_END = {tag: re.compile(f"(?i)</{tag}") for tag in ("script", "style", "textarea", "title", "noscript", "iframe")}
 
-# A path is content when its score reaches this share of the page's mean score;
-# where the page declares its article, only stray blocks inside it are left out.
-SHARE = 0.3
-SHARE_IN_ARTICLE = 0.01
+# A path is content when its weighted score reaches this share of the page's mean.
+SHARE = 0.2
+NAMED = 0.01  # weight of a part whose name or tag speaks against it
+OVERRULED = 5  # such a part is content all the same when it holds this many times the text of all others
+ARTICLE_WEIGHT = 1000.0  # to the power of an article's share of the page's text, less that of a mere card
+CARD = 1 / 3
+LEAST_ARTICLE = 5e4  # an article counts against named parts like a paragraph of 120 characters at least
+OUTSIDE = 0.3  # weight of text outside an article that holds all other text
 
 
 class _Blocks:
-    """Splits a page into blocks of text, each with its path, its link text and whether it may be content."""
+    """Splits a page into blocks of text, each with its path and its link text.
+
+    Elements with the same tags above them share a path unless their marks differ:
+    ``article``, the words that speak against a part, or none.
+    """
 
     def __init__(self):
-        self.paths: dict[tuple[int, str], int] = {}
+        self.paths: dict[tuple[int, str, str], int] = {}  # (path above, tag, mark), in the order of their numbers from 1
         self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, path, left out, in an article
         self.count: dict[str, int] = defaultdict(int)
         self.text: list[str] = []
         self.links = self.link_chars = 0
-        self.blocks: list[tuple[str, int, int, bool]] = []
+        self.blocks: list[tuple[str, int, int]] = []
 
     def end_block(self):
         if self.text:
             text = " ".join("".join(self.text).split())
-            _, path, left_out, in_article = self.open[-1]
+            _, path, left_out, _ = self.open[-1]
             if text and not left_out:
-                self.blocks.append((text, path, min(self.link_chars, len(text)), in_article))
+                self.blocks.append((text, path, min(self.link_chars, len(text))))
             self.text = []
         self.link_chars = 0
 
@@ -118,9 +131,10 @@ class _Blocks:
         _, path, left_out, in_article = self.open[-1]
         in_article = in_article or tag in ARTICLE
         names = " ".join(NAMES.findall(attributes)) if attributes else ""
-        named = names and tag not in ("html", "body", "article", "main") and not LEFT_OUT_NAMES.isdisjoint(w.lower() for w in WORD.findall(names))
-        left_out = left_out or bool(named) or tag in LEFT_OUT or tag == "header" and not in_article
-        self.open.append((tag, self.paths.setdefault((path, tag), len(self.paths) + 1), left_out, in_article))
+        named = LEFT_OUT_NAMES.intersection(w.lower() for w in WORD.findall(names)) if names and tag not in ("html", "body", "article", "main") else ()
+        left_out = left_out or tag in LEFT_OUT or tag == "header" and not in_article
+        mark = " ".join(sorted(named)) or ("article" if tag in ARTICLE else "form" if tag == "form" else "")
+        self.open.append((tag, self.paths.setdefault((path, tag, mark), len(self.paths) + 1), left_out, in_article))
         self.count[tag] += 1
 
     def end_tag(self, tag: str):
@@ -145,31 +159,64 @@ def _smoothed(values: list[float]) -> list[float]:
     return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
+def _weights(paths: list[tuple[int, str, str]], text: dict[int, float]) -> tuple[list[float], list[float]]:
+    """Two weights of each path: one that compares parts of the page, and one for text inside an article.
+
+    ``text`` is how much text each path holds, weighted by how much it reads like prose.
+    """
+    named, article = [0], [0]  # the innermost part around a path whose name speaks against it, and the innermost article
+    for path, (above, _, mark) in enumerate(paths, 1):
+        named.append(path if mark not in ("", "article") else named[above])
+        article.append(path if mark == "article" else 0 if mark else article[above])
+    held: dict[tuple[int, int], float] = defaultdict(float)
+    for path, amount in text.items():
+        held[named[path], article[path]] += amount
+    parts: dict[int, float] = defaultdict(float)
+    for (part, within), amount in held.items():
+        parts[part] += max(amount, LEAST_ARTICLE) if within else amount
+    ignored = set()
+    largest = max(parts, key=parts.get)
+    if parts[largest] > OVERRULED * parts[0]:
+        while largest:
+            ignored.add(largest)
+            largest = named[paths[largest - 1][0]]
+    against, article = [False], [0]
+    for path, (above, _, mark) in enumerate(paths, 1):
+        against.append(against[above] or named[path] == path and path not in ignored)
+        article.append(0 if against[path] else path if mark == "article" else article[above])
+    inside = [0.0 if against[path] else text.get(path, 0.0) for path in range(len(paths) + 1)]
+    for path in range(len(paths), 0, -1):
+        inside[paths[path - 1][0]] += inside[path]
+    share = [amount / inside[0] if inside[0] else 0.0 for amount in inside]
+    most = max((share[a] for a in article if a), default=0.0)
+    part = [NAMED if n else 1.0 if a else OUTSIDE**most for n, a in zip(against, article)]
+    return part, [ARTICLE_WEIGHT ** (share[a] - CARD) if a else 1.0 for a in article]
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, one a line; empty if there are none."""
     page = _Blocks()
     page.read(html)
     blocks = page.blocks
-    declared = any(in_article for *_, in_article in blocks)
-    if declared:
-        blocks = [b for b in blocks if b[3]]
     if not blocks:
         return ""
     count, chars, marks, linked = (defaultdict(int) for _ in range(4))
-    for text, path, link_chars, _ in blocks:
+    for text, path, link_chars in blocks:
         count[path] += 1
         chars[path] += len(text) - link_chars
         marks[path] += len(PUNCTUATION.findall(text)) if not link_chars else 0
         linked[path] += link_chars
-    length = _smoothed([chars[path] / count[path] for _, path, _, _ in blocks])
-    punctuation = _smoothed([marks[path] / count[path] for _, path, _, _ in blocks])
+    length = _smoothed([chars[path] / count[path] for _, path, _ in blocks])
+    punctuation = _smoothed([marks[path] / count[path] for _, path, _ in blocks])
     score = defaultdict(float)
-    for (_, path, _, _), a, b in zip(blocks, length, punctuation):
+    for (_, path, _), a, b in zip(blocks, length, punctuation):
         score[path] += (a * (1 + b)) ** 0.5 / count[path]
-    total = sum(len(text) for text, *_ in blocks)
-    mean = sum(score[path] * len(text) for text, path, _, _ in blocks) / total
-    least = mean * (SHARE_IN_ARTICLE if declared else SHARE)
-    return "\n".join(text for text, path, _, _ in blocks if score[path] >= least and linked[path] <= chars[path])
+    read = {path: chars[path] for path in count if linked[path] <= chars[path]}
+    if not read:
+        return ""
+    part, article = _weights(list(page.paths), {path: n * (n / count[path]) * (1 + marks[path] / count[path]) for path, n in read.items()})
+    least = SHARE * sum(part[path] * score[path] * n for path, n in read.items()) / sum(read.values())
+    return "\n".join(text for text, path, _ in blocks if path in read and part[path] * article[path] * score[path] >= least)
 
 
 def with_main_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
