@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .centroids import cluster_vectors
 from .exact_copies import exact_groups
 from .mixture import text_topic, with_mixture
 from .near_texts import near_texts
@@ -119,3 +120,10 @@ def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFram
     return without_repeats(docs).select(
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
     )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, how tight the clusters are, and a digest of each centroid."""
+    return cluster_vectors(_table(spark, tables_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    )
