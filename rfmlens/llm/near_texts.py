@@ -2,15 +2,16 @@
 
 Two sets that are similar enough share a shingle among the first few of each, in
 any order that all documents follow. Frequent shingles make such prefixes
-costly, as every document that holds one becomes a candidate. So prefixes are
-lengthened by some shingles, of which a pair must then share correspondingly
-more. The candidates that each shingle costs are counted, and every document
-leaves out as many of its costliest ones as its prefix was lengthened by: of the
-shingles that a pair must share, the cheapest is left in both.
-
-Documents with equal sets collapse to one before the join, and candidates are
-compared in tiles of bounded size that return a spanning tree of links, not all
-pairs of a group.
+costly, as every document that holds one becomes a candidate. So a document whose
+prefix holds costly shingles gets a longer one: with ``level - 1`` more shingles,
+a pair must share as many as the lower of its two levels. How many documents hold
+each shingle is counted first, and each document takes the level that its own
+counts make cheapest.
+
+Documents with equal sets collapse to one before the join. The others are dealt
+into small blocks with those that share their most common shingle. A document
+meets another block only where enough of its shingles occur there, so no list of
+all pairs of a group is ever made; where blocks meet, the whole sets decide.
 """
 
 from __future__ import annotations
@@ -19,25 +20,27 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import join_lookup, stable
 from .components import component_of
 from .shingles import shingle_sets
 
-TILE_ROWS = 384  # documents of a candidate group that are compared at once
+TILE_ROWS = 384  # documents that are compared at once
 COLUMNS = 4096
+LENGTHENING = 8  # a prefix grows by at most this fraction of the shingles that a similar document must hold
+VERIFYING = 16  # comparing two whole sets costs as much as finding so many shared shingles
 
 
 def prefix_lengths(size: int, percent: int) -> tuple[int, int]:
-    """Length of a set's prefix, and how many of its shingles are in excess of the one that must be shared.
+    """Length of a set's shortest prefix, and the highest level that it can take.
 
-    Of two sets that reach ``percent`` similarity, the prefixes share more than either's excess.
+    At level ``k`` the prefix is ``k - 1`` shingles longer. Of two sets that reach
+    ``percent`` similarity, the prefixes share at least as many as the lower level.
     """
     least = -(-percent * size // 100)  # shingles of this set that a similar one holds
-    excess = least // 8
-    return size - least + 1 + excess, excess
+    return size - least + 1, 1 + least // LENGTHENING
 
 
 def _product(sets: list[np.ndarray]) -> np.ndarray:
@@ -65,90 +68,124 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
     return np.nonzero(np.triu(100 * both >= percent * (sizes[:, None] + sizes - both), 1))
 
 
-def _set_name(shingles: np.ndarray) -> int:
-    """A 64-bit name of a whole set."""
+def _set_name(shingles: np.ndarray) -> tuple[int, int]:
+    """A 128-bit name of a whole set."""
     spread = (shingles ^ (shingles >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return int((spread ^ (spread >> np.uint64(29))).sum(dtype=np.uint64).astype(np.int64))
-
-
-def _tile_links(tile: pa.Table, percent: int, words: int) -> pa.Table:
-    """Links that connect the documents of each candidate group of a tile."""
-    names, groups, block = (tile[c].to_numpy() for c in ("node", "group", "block"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    sets, rows, seen = [], [], set()
-    for k, found in enumerate(s for chunk in tile["text"].chunks for s in shingle_sets(chunk, words)):
-        name = int(names[k])
-        if name not in seen and len(found) and _set_name(found) == name:  # a repeated id can bring another text
-            seen.add(name), sets.append(found), rows.append(k)
-    rows = np.array(rows, dtype=np.int64)
-    a, b = [], []
-    order = np.argsort(groups[rows], kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(groups[rows][order])) + 1) if len(rows) else []:
-        i, j = linked_pairs([sets[k] for k in own], percent)
-        root = np.arange(len(own))
-        if low != high:  # pairs within a block are compared in that block's own tile
-            across = block[rows[own[i]]] != block[rows[own[j]]]
+    other = (shingles ^ (shingles >> np.uint64(30))) * np.uint64(0xFF51AFD7ED558CCD)
+    return tuple(int((h ^ (h >> np.uint64(29))).sum(dtype=np.uint64).astype(np.int64)) for h in (spread, other))
+
+
+def cheapest_level(shingles: Column, highest: Column) -> Column:
+    """The level at which a document's prefix is estimated to cost least.
+
+    ``shingles`` lists the ``level`` from which the prefix holds a shingle and how many documents hold it (``cost``).
+    A level's candidates share that many shingles, so there are at most as many as the shared shingles divided by it.
+    """
+
+    def cost(level: Column) -> Column:
+        found = F.aggregate(F.filter(shingles, lambda s: s["level"] <= level), F.lit(0.0), lambda total, s: total + s["cost"])
+        return F.struct((found * (1 + F.lit(VERIFYING) / level)).alias("cost"), level.alias("level"))
+
+    levels = F.transform(F.sequence(F.lit(0), F.floor(F.log2(highest.cast("double"))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.array_min(F.transform(levels, cost))["level"]
+
+
+def _tile_links(pack: pa.Table, percent: int, words: int) -> pa.Table:
+    """Per document of each tile of a pack: how many documents it links to there, and one that it is connected with."""
+    node, own, low, high, a, b, copies = (pack[c].to_numpy() for c in ("node", "block", "low", "high", "a", "b", "copies"))
+    sets: dict[int, np.ndarray] = {}
+    for k, found in enumerate(s for chunk in pack["text"].chunks for s in shingle_sets(chunk, words)):
+        if int(node[k]) not in sets and len(found) and _set_name(found) == (a[k], b[k]):  # a repeated id can bring another text
+            sets[int(node[k])] = found
+    out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    order = np.lexsort([node, high, low])
+    starts = np.flatnonzero(np.r_[True, (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)])
+    for rows in np.split(order, starts[1:]):
+        rows = rows[np.r_[True, np.diff(node[rows]) != 0]]  # repeated rows
+        rows = rows[[int(n) in sets for n in node[rows]]]
+        i, j = linked_pairs([sets[int(n)] for n in node[rows]], percent) if len(rows) > 1 else ([], [])
+        if len(i) and low[rows[0]] != high[rows[0]]:  # pairs within a block belong to the block's own tile
+            across = own[rows[i]] != own[rows[j]]
             i, j = i[across], j[across]
-        for x, y in zip(i.tolist(), j.tolist()):
-            if root[x] != root[y]:
-                root[root == max(root[x], root[y])] = min(root[x], root[y])
-                a.append(names[rows[own[x]]]), b.append(names[rows[own[y]]])
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        if not len(i):
+            continue
+        weight = copies[rows].astype(np.float64)
+        links = np.bincount(i, weight[j], len(rows)) + np.bincount(j, weight[i], len(rows))
+        root = np.arange(len(rows))
+        while True:  # the smallest row that links reach
+            least = np.minimum(root[i], root[j])
+            before = root.copy()
+            np.minimum.at(root, i, least), np.minimum.at(root, j, least)
+            root = root[root]
+            if (root == before).all():
+                break
+        found = links > 0
+        out.append((node[rows[found]], links[found].astype(np.int64), node[rows[root[found]]]))
+    columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64)] * 3
+    return pa.table(dict(zip(("node", "links", "other"), columns)))
+
+
+def _meetings(prefixes: DataFrame, tile_rows: int) -> DataFrame:
+    """(node, block, low, high): the tiles in which each document is compared, a tile being two blocks or one."""
+    homes = prefixes.groupBy("home").agg(F.ceil(F.count("*") / tile_rows).alias("blocks"))
+    block = F.xxhash64("home", F.pmod(F.hash("node"), "blocks"))  # if two blocks ever share a name, they are one larger block
+    held = prefixes.join(homes, "home").select("node", "level", block.alias("block"), F.explode("keys").alias("key"))
+    blocks = held.groupBy("key", F.col("block").alias("other")).agg(F.min("level").alias("needed"), F.count("*").alias("holders"))
+    met = held.join(blocks, "key").where("other <> block or holders > 1").groupBy("node", "block", "level", "other")
+    met = met.agg(F.count("*").alias("shared"), F.min("needed").alias("needed")).where(F.col("shared") >= F.least("level", "needed"))
+    return met.select("node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
 
 def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3, percent: int = 90, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """One row per document: the size of its shingle set, and its component of similar documents.
+    """One row per document: the size of its shingle set, its component of similar documents and its number of links.
 
     Documents link when the Jaccard similarity of their sets of ``words``-word
     shingles is at least ``percent`` per cent; the component is named by its
     smallest id. A null text, or one without words, has an empty set and links
-    with nothing. Repeated rows fall in one component.
+    with nothing. Repeated rows fall in one component and link with each other.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
-    @F.arrow_udf("struct<n: bigint, node: bigint, excess: int, keys: array<bigint>>")
+    @F.arrow_udf("struct<n: bigint, a: bigint, b: bigint, base: int, highest: int, keys: array<bigint>>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            size, node, over, keys = [], [], [], [np.empty(0, np.uint64)]
+            about, keys = [], [np.empty(0, np.uint64)]
             for found in shingle_sets(batch, words):
-                length, excess = prefix_lengths(len(found), percent) if len(found) else (0, 0)
-                size.append(len(found)), over.append(excess), keys.append(found[:length])
-                node.append(_set_name(found) if length else None)
+                base, highest = prefix_lengths(len(found), percent) if len(found) else (0, 1)
+                about.append((len(found), *(_set_name(found) if len(found) else (None, None)), base, highest))
+                keys.append(found[: base + highest - 1])
             ends = np.cumsum([len(k) for k in keys]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate(keys).view(np.int64))
-            yield pa.StructArray.from_arrays([pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(over, pa.int32()), lists], names=["n", "node", "excess", "keys"])
-
-    rows = stable(docs.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*"), "shingle-keys")
-    nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
-    keys = rows.select("node", "excess", F.explode("keys").alias("key"))
-    costs = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("cost"))
-    shared = keys.join(costs.where("first < last").select("key", "cost"), "key").distinct()
-    own = Window.partitionBy("node")
-    cheap = F.row_number().over(own.orderBy("cost", "key")) <= F.count("*").over(own) - F.col("excess")
-    stars = shared.withColumn("cheap", cheap).where("cheap")
-    # a bucket's star starts at the smallest node that kept the key
-    centres = stars.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last").drop("last")
-    group = component_of(stars.select("node", "key").join(centres, "key").select(F.col("node").alias("a"), F.col("centre").alias("b")))
-    members = stable(group.withColumnRenamed("component", "group").join(nodes, "node"), "candidates")
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    candidates = members.count()
-    packs = F.lit(max(1, candidates // tile_rows))
-    placed = (
-        members.join(sizes, "group")
-        .withColumn("blocks", F.ceil(F.col("size") / tile_rows).cast("int"))
-        .withColumn("pack", F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod(F.hash("group"), packs)))  # small groups travel together
-        .withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    )
-    texts = join_lookup(docs, placed.withColumnRenamed("least", "doc_id"), ["doc_id"], candidates)  # texts stay in place while the candidates are few
-    texts = texts.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = texts.select("node", "group", "block", "text", "pack", "blocks", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
-    links = tiles.groupBy("pack", "blocks", "low", "high").applyInArrow(lambda tile: _tile_links(tile, percent, words), "a bigint, b bigint")
-    component = component_of(links).join(nodes, "node")
-    named = component.groupBy("component").agg(F.min("least").alias("component_id"))
-    known = nodes.join(component.select("node", "component"), "node", "left").join(named, "component", "left")
-    known = known.select("node", F.coalesce("component_id", "least").alias("component_id"))
-    return rows.select("doc_id", "n", "node").join(known, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+            columns = [pa.array(c, t) for c, t in zip(zip(*about) if about else [()] * 5, types)]
+            yield pa.StructArray.from_arrays([*columns, lists], names=["n", "a", "b", "base", "highest", "keys"])
+
+    described = docs.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*", F.monotonically_increasing_id().alias("row"))
+    rows = stable(described, "shingle-keys")
+    nodes = rows.where("a is not null").groupBy("a", "b").agg(F.min(F.struct("row", "doc_id")).alias("first"), F.count("*").alias("copies"), F.min("doc_id").alias("least"))
+    nodes = stable(nodes.select("a", "b", F.col("first")["row"].alias("node"), F.col("first")["doc_id"].alias("doc_id"), "copies", "least"), "distinct-sets")
+    repeats = rows.join(nodes.where("copies > 1").select("a", "b", "node"), ["a", "b"]).where("row <> node").select("row")
+    repeats = stable(repeats, "repeated-sets")
+    held = join_lookup(rows, repeats, ["row"], repeats.count(), "left_anti").select(F.col("row").alias("node"), "base", "highest", F.posexplode("keys").alias("place", "key"))
+    held = held.select("node", "highest", F.greatest(F.col("place") - F.col("base") + 2, F.lit(1)).alias("level"), "key")
+    costs = held.groupBy("key").agg(F.count("*").alias("cost")).where("cost > 1")
+    shared = held.join(costs, "key").groupBy("node", "highest").agg(F.collect_list(F.struct("cost", "key", "level")).alias("shingles"))
+    shared = shared.withColumn("level", cheapest_level(F.col("shingles"), F.col("highest")))
+    shared = shared.withColumn("shingles", F.filter("shingles", lambda s: s["level"] <= F.col("level"))).where(F.size("shingles") >= 1)
+    prefixes = stable(shared.select("node", "level", F.array_max("shingles")["key"].alias("home"), F.col("shingles")["key"].alias("keys")), "prefixes")
+    met = stable(_meetings(prefixes, tile_rows), "meetings")
+    meetings = met.count()
+    placed = met.join(nodes.drop("least"), "node").withColumn("pack", F.pmod(F.hash("low", "high"), F.lit(max(1, meetings // tile_rows))))
+    texts = join_lookup(docs, placed, ["doc_id"], meetings)  # texts stay in place while the candidates are few
+    found = texts.groupBy("pack").applyInArrow(lambda pack: _tile_links(pack, percent, words), "node bigint, links bigint, other bigint")
+    found = stable(found, "text-links")
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    component = component_of(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    members = nodes.join(links, "node", "left").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = members.groupBy("component").agg(F.min("least").alias("component_id"))
+    known = members.join(named, "component").select("a", "b", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    return rows.select("doc_id", "n", "a", "b").join(known, ["a", "b"], "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
 
 
