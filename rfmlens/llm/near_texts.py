@@ -16,18 +16,19 @@ all pairs of a group is ever made; where blocks meet, the whole sets decide.
 
 from __future__ import annotations
 
+import math
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import join_lookup, stable
 from .components import component_of
 from .shingles import shingle_sets
 
-TILE_ROWS = 384  # documents that are compared at once
+TILE_ROWS = 1024  # documents that are compared at once
 COLUMNS = 4096
 LENGTHENING = 8  # a prefix grows by at most this fraction of the shingles that a similar document must hold
 VERIFYING = 16  # comparing two whole sets costs as much as finding so many shared shingles
@@ -75,19 +76,32 @@ def _set_name(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(int((h ^ (h >> np.uint64(29))).sum(dtype=np.uint64).astype(np.int64)) for h in (spread, other))
 
 
-def cheapest_level(shingles: Column, highest: Column) -> Column:
+def cheapest_level(levels: np.ndarray, costs: np.ndarray, highest: int) -> int:
     """The level at which a document's prefix is estimated to cost least.
 
-    ``shingles`` lists the ``level`` from which the prefix holds a shingle and how many documents hold it (``cost``).
+    ``levels`` says from which level the prefix holds a shingle, ``costs`` how many documents hold it.
     A level's candidates share that many shingles, so there are at most as many as the shared shingles divided by it.
     """
-
-    def cost(level: Column) -> Column:
-        found = F.aggregate(F.filter(shingles, lambda s: s["level"] <= level), F.lit(0.0), lambda total, s: total + s["cost"])
-        return F.struct((found * (1 + F.lit(VERIFYING) / level)).alias("cost"), level.alias("level"))
-
-    levels = F.transform(F.sequence(F.lit(0), F.floor(F.log2(highest.cast("double"))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
-    return F.array_min(F.transform(levels, cost))["level"]
+    options = 1 << np.arange(int(highest).bit_length())
+    order = np.argsort(levels)
+    found = np.r_[0, np.cumsum(costs[order])][np.searchsorted(levels[order], options, side="right")]
+    return int(options[np.argmin(found * (1 + VERIFYING / options))])
+
+
+def _chosen_prefix(sizes: pa.Array, shingles: pa.Array, percent: int) -> pa.Array:
+    """Each document's level, the shingles that its prefix then holds, and the most common of these."""
+    ends = np.r_[0, np.cumsum(shingles.value_lengths().to_numpy())]
+    cost, key, level = (shingles.flatten().field(k).to_numpy() for k in ("cost", "key", "level"))
+    chosen, homes, keys = [], [], []
+    for k, size in enumerate(sizes.to_pylist()):
+        own = slice(ends[k], ends[k + 1])
+        chosen.append(cheapest_level(level[own], cost[own], prefix_lengths(size, percent)[1]))
+        inside = np.flatnonzero(level[own] <= chosen[-1]) + ends[k]
+        keys.append(key[inside])
+        fits = cost[inside] <= TILE_ROWS
+        homes.append(int(key[inside[np.lexsort([key[inside], np.where(fits, cost[inside], -cost[inside])])[-1]]]) if len(inside) else None)
+    lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum([len(own) for own in keys])].astype(np.int32), np.concatenate(keys))
+    return pa.StructArray.from_arrays([pa.array(chosen, pa.int32()), pa.array(homes, pa.int64()), lists], names=["level", "home", "keys"])
 
 
 def _tile_links(pack: pa.Table, percent: int, words: int) -> pa.Table:
@@ -125,15 +139,25 @@ def _tile_links(pack: pa.Table, percent: int, words: int) -> pa.Table:
     return pa.table(dict(zip(("node", "links", "other"), columns)))
 
 
-def _meetings(prefixes: DataFrame, tile_rows: int) -> DataFrame:
-    """(node, block, low, high): the tiles in which each document is compared, a tile being two blocks or one."""
-    homes = prefixes.groupBy("home").agg(F.ceil(F.count("*") / tile_rows).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.hash("node"), "blocks"))  # if two blocks ever share a name, they are one larger block
-    held = prefixes.join(homes, "home").select("node", "level", block.alias("block"), F.explode("keys").alias("key"))
-    blocks = held.groupBy("key", F.col("block").alias("other")).agg(F.min("level").alias("needed"), F.count("*").alias("holders"))
-    met = held.join(blocks, "key").where("other <> block or holders > 1").groupBy("node", "block", "level", "other")
-    met = met.agg(F.count("*").alias("shared"), F.min("needed").alias("needed")).where(F.col("shared") >= F.least("level", "needed"))
-    return met.select("node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+def _meetings(prefixes: DataFrame, percent: int, tile_rows: int) -> DataFrame:
+    """(node, block, low, high): the tiles in which each document is compared, a tile being two blocks or one.
+
+    A block holds documents of similar size. Two documents can only be similar if neither set is much larger.
+    """
+    size = F.floor(F.log("n") / math.log(100 / percent) if percent < 100 else F.col("n"))
+    prefixes = prefixes.withColumn("size", size)
+    homes = prefixes.groupBy("home", "size").agg(F.ceil(F.count("*") / tile_rows).alias("blocks"))
+    block = F.xxhash64("home", "size", F.pmod(F.hash("node"), "blocks"))  # if two blocks ever share a name, they are one larger block
+    held = prefixes.join(homes, ["home", "size"]).select("node", "n", "level", block.alias("block"), F.explode("keys").alias("key"))
+    blocks = held.groupBy("key", F.col("block").alias("other")).agg(
+        F.min("level").alias("needed"), F.count("*").alias("holders"), F.min("n").alias("smallest"), F.max("n").alias("largest"))
+    met = held.join(blocks, "key").where((F.col("other") != F.col("block")) | (F.col("holders") > 1))
+    met = met.where((F.col("largest") * 100 >= F.col("n") * percent) & (F.col("smallest") * percent <= F.col("n") * 100))
+    met = met.groupBy("node", "block", "level", "other").agg(F.count("*").alias("shared"), F.min("needed").alias("needed"))
+    met = met.where(F.col("shared") >= F.least("level", "needed")).select("node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    both = met.groupBy("low", "high").agg(F.min("block").alias("first"), F.max("block").alias("last"), F.count("*").alias("documents"))
+    both = both.where("documents > 1 and first = low and last = high").select("low", "high")  # similar documents meet from both sides
+    return met.join(both, ["low", "high"])
 
 
 def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3, percent: int = 90, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -146,19 +170,19 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", word
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
-    @F.arrow_udf("struct<n: bigint, a: bigint, b: bigint, base: int, highest: int, keys: array<bigint>>")
+    @F.arrow_udf("struct<n: bigint, a: bigint, b: bigint, base: int, keys: array<bigint>>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             about, keys = [], [np.empty(0, np.uint64)]
             for found in shingle_sets(batch, words):
                 base, highest = prefix_lengths(len(found), percent) if len(found) else (0, 1)
-                about.append((len(found), *(_set_name(found) if len(found) else (None, None)), base, highest))
+                about.append((len(found), *(_set_name(found) if len(found) else (None, None)), base))
                 keys.append(found[: base + highest - 1])
             ends = np.cumsum([len(k) for k in keys]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate(keys).view(np.int64))
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-            columns = [pa.array(c, t) for c, t in zip(zip(*about) if about else [()] * 5, types)]
-            yield pa.StructArray.from_arrays([*columns, lists], names=["n", "a", "b", "base", "highest", "keys"])
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32()]
+            columns = [pa.array(c, t) for c, t in zip(zip(*about) if about else [()] * 4, types)]
+            yield pa.StructArray.from_arrays([*columns, lists], names=["n", "a", "b", "base", "keys"])
 
     described = docs.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*", F.monotonically_increasing_id().alias("row"))
     rows = stable(described, "shingle-keys")
@@ -166,14 +190,17 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", word
     nodes = stable(nodes.select("a", "b", F.col("first")["row"].alias("node"), F.col("first")["doc_id"].alias("doc_id"), "copies", "least"), "distinct-sets")
     repeats = rows.join(nodes.where("copies > 1").select("a", "b", "node"), ["a", "b"]).where("row <> node").select("row")
     repeats = stable(repeats, "repeated-sets")
-    held = join_lookup(rows, repeats, ["row"], repeats.count(), "left_anti").select(F.col("row").alias("node"), "base", "highest", F.posexplode("keys").alias("place", "key"))
-    held = held.select("node", "highest", F.greatest(F.col("place") - F.col("base") + 2, F.lit(1)).alias("level"), "key")
+    held = join_lookup(rows, repeats, ["row"], repeats.count(), "left_anti").select(F.col("row").alias("node"), "n", "base", F.posexplode("keys").alias("place", "key"))
+    held = held.select("node", "n", F.greatest(F.col("place") - F.col("base") + 2, F.lit(1)).alias("level"), "key")
     costs = held.groupBy("key").agg(F.count("*").alias("cost")).where("cost > 1")
-    shared = held.join(costs, "key").groupBy("node", "highest").agg(F.collect_list(F.struct("cost", "key", "level")).alias("shingles"))
-    shared = shared.withColumn("level", cheapest_level(F.col("shingles"), F.col("highest")))
-    shared = shared.withColumn("shingles", F.filter("shingles", lambda s: s["level"] <= F.col("level"))).where(F.size("shingles") >= 1)
-    prefixes = stable(shared.select("node", "level", F.array_max("shingles")["key"].alias("home"), F.col("shingles")["key"].alias("keys")), "prefixes")
-    met = stable(_meetings(prefixes, tile_rows), "meetings")
+    shared = held.join(costs, "key").groupBy("node", "n").agg(F.collect_list(F.struct("cost", "key", "level")).alias("shingles"))
+
+    @F.arrow_udf("struct<level: int, home: bigint, keys: array<bigint>>")
+    def chosen(sizes: pa.Array, shingles: pa.Array) -> pa.Array:
+        return _chosen_prefix(sizes, shingles, percent)
+
+    prefixes = stable(shared.select("node", "n", chosen("n", "shingles").alias("prefix")).select("node", "n", "prefix.*").where("home is not null"), "prefixes")
+    met = stable(_meetings(prefixes, percent, tile_rows).select("node", "block", "low", "high"), "meetings")
     meetings = met.count()
     placed = met.join(nodes.drop("least"), "node").withColumn("pack", F.pmod(F.hash("low", "high"), F.lit(max(1, meetings // tile_rows))))
     texts = join_lookup(docs, placed, ["doc_id"], meetings)  # texts stay in place while the candidates are few
