@@ -16,6 +16,9 @@ from .plans import detail as D
 from .plans import detail_sql as DS
 from .plans import reports as R
 from .plans import reports_sql as RS
+from .plans import refresh as RF
+from .plans import refresh_sql as RFS
+from .plans import repurchase as RP
 from .plans import extract as X
 from .plans import feed as FE
 from .plans import feed_sql as FS
@@ -82,6 +85,9 @@ JOBS: dict[str, Job] = {
     "persona_counts_by_window": _job(W.persona_counts_by_window, WS.PERSONA_COUNTS_BY_WINDOW_SQL),
     "segment_persona_history": _job(W.segment_persona_history, WS.SEGMENT_PERSONA_HISTORY_SQL),
     "persona_snapshot_upsert": _job(W.persona_snapshot_upsert, WS.PERSONA_SNAPSHOT_UPSERT_SQL),
+    "segment_scores_by_window": _job(W.segment_scores_by_window, WS.SEGMENT_SCORES_BY_WINDOW_SQL),
+    "persona_repurchase_rates": _job(RP.persona_repurchase_rates, WS.PERSONA_REPURCHASE_RATES_SQL),
+    "monthly_refresh": _job(RF.monthly_refresh, RFS.MONTHLY_REFRESH_SQL),
     "invoice_feed_ingest": _job(FE.invoice_feed_ingest, FS.INVOICE_FEED_INGEST_SQL),
     "invoice_feed_rejects": _job(FE.invoice_feed_rejects, FS.INVOICE_FEED_REJECTS_SQL),
     "invoice_lines_merge": _job(FE.invoice_lines_merge, FS.INVOICE_LINES_MERGE_SQL),

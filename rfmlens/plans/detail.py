@@ -37,6 +37,7 @@ from ..operators.segments import (
 )
 from ..session import new_output_dir, stable
 from ..sources import tables
+from ..sources.own_table import InvoiceSource, invoice_lines_from
 
 SEGMENT_METRIC_COLUMNS = ["customer_id", "country", "frequency", "monetary", "total_quantity", "cohort_date", "last_order_date"]
 
@@ -193,6 +194,13 @@ def persona_detail_table(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.schema(DETAIL_SCHEMA_DDL).parquet(out).select(*DETAIL_COLUMNS)
 
 
+def persona_detail_from(
+    spark: SparkSession, source: InvoiceSource, columns: dict[str, str], rules: DataFrame, window: ScoringWindow = REFERENCE_WINDOW
+) -> DataFrame:
+    """The detail report on a user's own invoice table; see :func:`invoice_lines_from` for the column mapping."""
+    return persona_detail_of(invoice_lines_from(source.read(spark), columns), rules, window)
+
+
 def approx_persona_detail(spark: SparkSession, tables_dir: str, rank_error: float = 0.001) -> DataFrame:
     """The detail report scored against sketch quartiles (p100 exact) for very large bases."""
     return persona_detail_of(

@@ -32,7 +32,7 @@ from ..functions.numeric import percent
 from ..functions.search import count_at_most
 from ..functions.timefn import ntz
 from ..operators.quantiles import pivot_cutpoints
-from ..operators.scoring import metric_percentiles
+from ..operators.scoring import metric_percentiles, score_segments
 from ..operators.segments import identified_lines, metrics_from_partials
 from ..session import join_lookup, new_output_dir, stable
 from ..sources import tables
@@ -147,6 +147,23 @@ def persona_counts_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def segment_scores_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each kept segment's scores in every window, and their change since the segment's previous window.
+
+    Windows follow each other by their end; those where a segment is not kept are skipped.
+    """
+    rows = window_rows(tables.scoring_windows(spark, tables_dir))
+    scored = score_segments(kept_segments_by_window(tables.invoice_lines(spark, tables_dir), rows), ["window_id"])
+    order = {r["window_id"]: n for n, r in enumerate(sorted(rows, key=lambda r: (r["window_end"], r["window_id"])))}
+    place = F.element_at(F.create_map(*[F.lit(v).cast("bigint") for pair in order.items() for v in pair]), F.col("window_id"))
+    previous = Window.partitionBy("customer_id", "country").orderBy("place")
+    names = ("r", "f", "m")
+    return scored.withColumn("place", place).select(
+        "window_id", "customer_id", "country", *[f"{n}_score" for n in names],
+        *[(F.col(f"{n}_score") - F.lag(f"{n}_score").over(previous)).alias(f"{n}_change") for n in names],
+    )
+
+
 HISTORY_WINDOWS = list(range(2, 14))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from .detail_sql import DETAIL_SELECT, WINDOWED_SOURCE, detail_ctes
-from .reports_sql import pct_sql
+from .reports_sql import avg_money_sql, pct_sql
 
 WINDOWED_DETAIL_CTES = detail_ctes(WINDOWED_SOURCE, ["window_id"], ["window_id"])
 
@@ -52,3 +52,32 @@ SELECT customer_id, country, list(p ORDER BY w) AS personas,
        CAST(max(w) FILTER (WHERE p IS NOT NULL) AS BIGINT) AS last_window
 FROM changes GROUP BY customer_id, country
 """
+
+_PREVIOUS = "OVER (PARTITION BY customer_id, country ORDER BY w.window_end, d.window_id)"
+
+SEGMENT_SCORES_BY_WINDOW_SQL = f"""
+WITH {WINDOWED_DETAIL_CTES}
+SELECT d.window_id, customer_id, country, r_score, f_score, m_score,
+       r_score - lag(r_score) {_PREVIOUS} AS r_change, f_score - lag(f_score) {_PREVIOUS} AS f_change, m_score - lag(m_score) {_PREVIOUS} AS m_change
+FROM detail d JOIN scoring_windows w ON w.window_id = d.window_id
+"""
+
+PERSONA_REPURCHASE_RATES_SQL = f"""
+WITH {WINDOWED_DETAIL_CTES},
+next_days AS (
+  SELECT w.window_id, l.customer_id, l.country, sum(l.quantity * l.unit_price) AS value
+  FROM scoring_windows w JOIN invoice_lines l ON l.invoice_ts > w.window_end AND l.invoice_ts <= w.window_end + INTERVAL 2160 HOUR
+  WHERE w.window_id BETWEEN 2 AND 10 AND l.customer_id IS NOT NULL
+    AND coalesce(l.quantity >= 0, true) AND coalesce(NOT starts_with(l.invoice_no, 'C'), true)
+  GROUP BY ALL
+),
+per AS (
+  SELECT d.window_id, d.customer_persona, count(*) AS segments, count(n.window_id) AS returned, CAST(coalesce(sum(n.value), 0) AS DECIMAL(38,4)) AS followup_revenue
+  FROM detail d LEFT JOIN next_days n
+    ON n.window_id = d.window_id AND n.customer_id = d.customer_id AND n.country IS NOT DISTINCT FROM d.country
+  WHERE d.window_id BETWEEN 2 AND 10 GROUP BY ALL
+)
+SELECT window_id, customer_persona, segments, returned, {pct_sql('returned', 'segments')} AS pct_returned,
+       followup_revenue, {avg_money_sql('followup_revenue', 'segments')} AS avg_followup_value
+FROM per
+"""

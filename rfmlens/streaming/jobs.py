@@ -182,13 +182,13 @@ def read_latest_epoch(spark: SparkSession, table_dir: str, schema: T.StructType)
     return table.where(F.col("epoch") == F.lit(newest)).select(*[f.name for f in schema.fields])
 
 
-def _run(query_writer, checkpoint_dir: str, available_now: bool = True):
+def run_query(query_writer, checkpoint_dir: str, every: str | None = None):
+    """Process what is there and end, or, with an interval such as ``'10 minutes'``, run on until the query is stopped."""
     writer = query_writer.option("checkpointLocation", checkpoint_dir)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     return query
 
 
@@ -199,7 +199,7 @@ def run_segment_metrics(spark: SparkSession, source_dir: str, state_dir: str, ta
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda df, eid: write_changes(df, table_dir, eid, SEGMENT_SCHEMA, keys)
     )
-    return _run(writer, state_dir)
+    return run_query(writer, state_dir)
 
 
 def segment_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -212,7 +212,7 @@ def run_daily_revenue(spark: SparkSession, source_dir: str, state_dir: str, tabl
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda df, eid: write_changes(df, table_dir, eid, DAILY_SCHEMA, keys)
     )
-    return _run(writer, state_dir)
+    return run_query(writer, state_dir)
 
 
 def daily_revenue_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -301,7 +301,7 @@ def run_persona_detail(
 
     updates = segment_metric_updates(line_stream(spark, source_dir, max_files_per_trigger), window)
     writer = updates.writeStream.outputMode("update").foreachBatch(batch)
-    return _run(writer, state_dir)
+    return run_query(writer, state_dir)
 
 
 def detail_table(spark: SparkSession, detail_dir: str) -> DataFrame:
@@ -333,7 +333,7 @@ def run_feed_ingest(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = reader.parquet(source_dir).writeStream.foreachBatch(batch)
-    return _run(writer, state_dir)
+    return run_query(writer, state_dir)
 
 
 def feed_accepted_table(spark: SparkSession, accepted_dir: str) -> DataFrame:
