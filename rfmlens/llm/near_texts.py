@@ -31,6 +31,7 @@ from .shingles import shingle_sets
 TILE_ROWS = 1024  # documents that are compared at once
 COLUMNS = 4096
 LENGTHENING = 8  # a prefix grows by at most this fraction of the shingles that a similar document must hold
+COMMON = 32  # a shingle that more documents hold is left out where the others are enough
 VERIFYING = 16  # comparing two whole sets costs as much as finding so many shared shingles
 
 
@@ -44,6 +45,11 @@ def prefix_lengths(size: int, percent: int) -> tuple[int, int]:
     return size - least + 1, 1 + least // LENGTHENING
 
 
+def lowest_level(size: int, percent: int) -> int:
+    """The level that a set of this size takes at least; it never falls as sizes rise."""
+    return 1 + (prefix_lengths(size, percent)[1] - 1) // 2
+
+
 def _product(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections."""
     sizes = np.array([len(s) for s in sets])
@@ -76,32 +82,41 @@ def _set_name(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(int((h ^ (h >> np.uint64(29))).sum(dtype=np.uint64).astype(np.int64)) for h in (spread, other))
 
 
-def cheapest_level(levels: np.ndarray, costs: np.ndarray, highest: int) -> int:
+def cheapest_level(levels: np.ndarray, costs: np.ndarray, lowest: int, highest: int) -> int:
     """The level at which a document's prefix is estimated to cost least.
 
     ``levels`` says from which level the prefix holds a shingle, ``costs`` how many documents hold it.
     A level's candidates share that many shingles, so there are at most as many as the shared shingles divided by it.
     """
-    options = 1 << np.arange(int(highest).bit_length())
+    options = np.unique(np.linspace(lowest, highest, 8).astype(np.int64))
     order = np.argsort(levels)
     found = np.r_[0, np.cumsum(costs[order])][np.searchsorted(levels[order], options, side="right")]
     return int(options[np.argmin(found * (1 + VERIFYING / options))])
 
 
 def _chosen_prefix(sizes: pa.Array, shingles: pa.Array, percent: int) -> pa.Array:
-    """Each document's level, the shingles that its prefix then holds, and the most common of these."""
+    """Each document's level, the shingles by which it finds others, and the block that it belongs to (``home``).
+
+    A document with fewer common shingles than the lowest level of any similar
+    one shares others with all of these, so it leaves its common ones out.
+    """
     ends = np.r_[0, np.cumsum(shingles.value_lengths().to_numpy())]
     cost, key, level = (shingles.flatten().field(k).to_numpy() for k in ("cost", "key", "level"))
-    chosen, homes, keys = [], [], []
+    chosen, left_out, homes, keys = [], [], [], []
     for k, size in enumerate(sizes.to_pylist()):
         own = slice(ends[k], ends[k + 1])
-        chosen.append(cheapest_level(level[own], cost[own], prefix_lengths(size, percent)[1]))
+        chosen.append(cheapest_level(level[own], cost[own], lowest_level(size, percent), prefix_lengths(size, percent)[1]))
         inside = np.flatnonzero(level[own] <= chosen[-1]) + ends[k]
-        keys.append(key[inside])
+        common = cost[inside] > COMMON
+        rare_enough = common.sum() < lowest_level(-(-percent * size // 100), percent)
+        left_out.append(int(common.sum()) if rare_enough else 0)
+        inside = inside[~common] if rare_enough else inside
         fits = cost[inside] <= TILE_ROWS
         homes.append(int(key[inside[np.lexsort([key[inside], np.where(fits, cost[inside], -cost[inside])])[-1]]]) if len(inside) else None)
+        keys.append(key[inside])
     lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum([len(own) for own in keys])].astype(np.int32), np.concatenate(keys))
-    return pa.StructArray.from_arrays([pa.array(chosen, pa.int32()), pa.array(homes, pa.int64()), lists], names=["level", "home", "keys"])
+    columns = [pa.array(chosen, pa.int32()), pa.array(left_out, pa.int32()), pa.array(homes, pa.int64()), lists]
+    return pa.StructArray.from_arrays(columns, names=["level", "left_out", "home", "keys"])
 
 
 def _tile_links(pack: pa.Table, percent: int, words: int) -> pa.Table:
@@ -148,13 +163,13 @@ def _meetings(prefixes: DataFrame, percent: int, tile_rows: int) -> DataFrame:
     prefixes = prefixes.withColumn("size", size)
     homes = prefixes.groupBy("home", "size").agg(F.ceil(F.count("*") / tile_rows).alias("blocks"))
     block = F.xxhash64("home", "size", F.pmod(F.hash("node"), "blocks"))  # if two blocks ever share a name, they are one larger block
-    held = prefixes.join(homes, ["home", "size"]).select("node", "n", "level", block.alias("block"), F.explode("keys").alias("key"))
+    held = prefixes.join(homes, ["home", "size"]).select("node", "n", "level", "left_out", block.alias("block"), F.explode("keys").alias("key"))
     blocks = held.groupBy("key", F.col("block").alias("other")).agg(
-        F.min("level").alias("needed"), F.count("*").alias("holders"), F.min("n").alias("smallest"), F.max("n").alias("largest"))
+        F.min("level").alias("needed"), F.max("left_out").alias("unseen"), F.count("*").alias("holders"), F.min("n").alias("smallest"), F.max("n").alias("largest"))
     met = held.join(blocks, "key").where((F.col("other") != F.col("block")) | (F.col("holders") > 1))
     met = met.where((F.col("largest") * 100 >= F.col("n") * percent) & (F.col("smallest") * percent <= F.col("n") * 100))
-    met = met.groupBy("node", "block", "level", "other").agg(F.count("*").alias("shared"), F.min("needed").alias("needed"))
-    met = met.where(F.col("shared") >= F.least("level", "needed")).select("node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    met = met.groupBy("node", "block", "level", "left_out", "other").agg(F.count("*").alias("shared"), F.min("needed").alias("needed"), F.max("unseen").alias("unseen"))
+    met = met.where(F.col("shared") >= F.least("level", "needed") - F.greatest("left_out", "unseen")).select("node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     both = met.groupBy("low", "high").agg(F.min("block").alias("first"), F.max("block").alias("last"), F.count("*").alias("documents"))
     both = both.where("documents > 1 and first = low and last = high").select("low", "high")  # similar documents meet from both sides
     return met.join(both, ["low", "high"])
@@ -195,7 +210,7 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", word
     costs = held.groupBy("key").agg(F.count("*").alias("cost")).where("cost > 1")
     shared = held.join(costs, "key").groupBy("node", "n").agg(F.collect_list(F.struct("cost", "key", "level")).alias("shingles"))
 
-    @F.arrow_udf("struct<level: int, home: bigint, keys: array<bigint>>")
+    @F.arrow_udf("struct<level: int, left_out: int, home: bigint, keys: array<bigint>>")
     def chosen(sizes: pa.Array, shingles: pa.Array) -> pa.Array:
         return _chosen_prefix(sizes, shingles, percent)
 
