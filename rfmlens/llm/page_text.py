@@ -36,8 +36,8 @@ ARTICLE = frozenset(["article", "main"])
 PARAGRAPH_ENDS = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？…]")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A tag with its attributes; quoted values over 5,000 characters end at the next ">" instead.
-TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]{0,5000}+"|'[^']{0,5000}+')*+)>""")
+# A tag with its attributes. A quoted value can be of any length and hold ">"; without its closing quote it ends at the next ">".
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>""")
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 RAW_TEXT_END = {tag: re.compile(f"(?i)</{tag}") for tag in ("script", "style", "textarea", "title", "noscript", "iframe")}
 
