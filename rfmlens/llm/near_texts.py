@@ -6,10 +6,11 @@ costly, as every document that holds one becomes a candidate. So a document whos
 prefix holds costly shingles gets a longer one: with ``level - 1`` more shingles,
 a pair must share as many as the lower of its two levels. How many documents hold
 each shingle is counted first, and each document takes the level that its own
-counts make cheapest.
+counts make cheapest. Where fewer common shingles than that can be shared, the
+others are enough to find every similar document, and the common ones stay out.
 
 Documents with equal sets collapse to one before the join. The others are dealt
-into small blocks with those that share their most common shingle. A document
+into small blocks with those of similar size that share one of their shingles. A document
 meets another block only where enough of its shingles occur there, so no list of
 all pairs of a group is ever made; where blocks meet, the whole sets decide.
 """
