@@ -6,12 +6,14 @@ lines once per window. Instead:
 
 1. The window bounds cut the time axis into elementary pieces; each line
    finds its piece by a binary search over the bounds (map side).
-2. Lines are pre-aggregated per (customer, country, invoice, piece), which
-   collapses the many lines of an invoice into one row before any fan-out.
+2. Lines are summed per (customer, country, invoice, piece), and each such row
+   learns the piece before it that holds lines of the same invoice. The rows are
+   then summed per segment, piece and piece before, which ends all work on
+   single invoices before anything is copied.
 3. A broadcast table of (piece, window) pairs - at most (2w + 1) * w rows
-   for w windows - copies each pre-aggregated row into the windows that
-   contain its piece, and the usual two aggregation levels run keyed by
-   window as well.
+   for w windows - copies these sums into the windows that contain their piece.
+   An invoice counts there only where its piece before lies outside the window,
+   so that invoices with lines in several pieces count once.
 
 Cut points, scores and personas are then computed per window (windows never
 share cut points) over one checkpoint of all windows' kept segments.
@@ -33,7 +35,7 @@ from ..functions.search import count_at_most
 from ..functions.timefn import ntz
 from ..operators.quantiles import pivot_cutpoints
 from ..operators.scoring import metric_percentiles, score_segments
-from ..operators.segments import identified_lines, metrics_from_partials
+from ..operators.segments import identified_lines, invoice_partials
 from ..session import join_lookup, new_output_dir, stable
 from ..sources import tables
 from .detail import DETAIL_COLUMNS, detail_from_kept, kept_from_metrics
@@ -49,15 +51,15 @@ def window_rows(windows: DataFrame, ids: list[int] | None = None) -> list:
     return sorted(windows.collect(), key=lambda r: r["window_id"])
 
 
-def _pieces(rows) -> tuple[list[datetime], list[tuple[int, int, datetime]]]:
-    """Sorted cut instants, and (piece, window_id, as_of) for every piece inside a window."""
+def _pieces(rows) -> tuple[list[datetime], list[tuple[int, int, int, datetime]]]:
+    """Sorted cut instants, and (piece, first piece of the window, window_id, as_of) for every piece inside a window."""
     cuts = sorted({r["window_start"] for r in rows} | {r["window_end"] + ONE_MICROSECOND for r in rows})
     index = {c: i + 1 for i, c in enumerate(cuts)}
     pairs = []
     for r in rows:
         first, after = index[r["window_start"]], index[r["window_end"] + ONE_MICROSECOND]
         for piece in range(first, after):
-            pairs.append((piece, r["window_id"], r["as_of"]))
+            pairs.append((piece, first, r["window_id"], r["as_of"]))
     return cuts, pairs
 
 
@@ -70,30 +72,19 @@ def segment_metrics_by_window(lines: DataFrame, rows) -> DataFrame:
     bounds = F.array(*[F.lit(c.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz") for c in cuts])
     placed = count_at_most(scoped.withColumn("__b", bounds), "invoice_ts", "__b", "piece", len(cuts)).drop("__b")
     keys = ["customer_id", "country"]
-    partials = placed.groupBy(*keys, "invoice_no", "piece").agg(
-        F.sum(F.col("quantity") * F.col("unit_price")).alias("value"),
-        F.sum("quantity").alias("units"),
-        F.min("invoice_ts").alias("first_ts"),
-        F.max("invoice_ts").alias("last_ts"),
+    sums = [F.sum("value").alias("value"), F.sum("units").alias("units"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    before = F.lag("piece", 1, 0).over(Window.partitionBy(*keys, "invoice_no").orderBy("piece"))
+    per_piece = (
+        invoice_partials(placed, [*keys, "piece"])
+        .withColumn("before", before)
+        .groupBy(*keys, "piece", "before")
+        .agg(F.count("invoice_no").alias("invoices"), *sums)
     )
-    piece_windows = spark.createDataFrame(
-        pairs,
-        T.StructType(
-            [
-                T.StructField("piece", T.IntegerType()),
-                T.StructField("window_id", T.LongType()),
-                T.StructField("as_of", T.TimestampNTZType()),
-            ]
-        ),
-    )
-    fanned = join_lookup(partials, piece_windows, ["piece"], len(pairs))
-    per_invoice = fanned.groupBy("window_id", "as_of", *keys, "invoice_no").agg(
-        F.sum("value").alias("value"),
-        F.sum("units").alias("units"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-    )
-    return metrics_from_partials(per_invoice, ["window_id", "as_of", *keys])
+    piece_windows = spark.createDataFrame(pairs, "piece int, first_piece int, window_id bigint, as_of timestamp_ntz")
+    copied = join_lookup(per_piece, piece_windows, ["piece"], len(pairs))
+    new_invoices = F.when(F.col("before") < F.col("first_piece"), F.col("invoices")).otherwise(0)
+    totals = copied.groupBy("window_id", "as_of", *keys).agg(F.sum(new_invoices).alias("frequency"), *sums)
+    return totals.withColumnsRenamed({"value": "monetary", "units": "total_quantity", "first_ts": "cohort_date", "last_ts": "last_order_date"})
 
 
 def kept_segments_by_window(lines: DataFrame, rows) -> DataFrame:
