@@ -33,41 +33,45 @@ def customer_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def cohort_retention(
-    spark: SparkSession, tables_dir: str, start: str = HISTORY_START, end: str = HISTORY_END
-) -> DataFrame:
-    """Share of each monthly cohort (month of first purchase) buying again in each later month.
-
-    Lines are reduced to distinct (customer, month) pairs before anything
-    else, so the work after the scan is proportional to active
-    customer-months, not lines.
-    """
-    lines = identified_lines(tables.invoice_lines(spark, tables_dir)).where(
+def active_months(lines: DataFrame, start: str = HISTORY_START, end: str = HISTORY_END) -> DataFrame:
+    """(customer_id, month) of each purchase line; returned goods and cancelled invoices are no purchases."""
+    purchases = identified_lines(lines).where(
         F.col("invoice_ts").between(ntz(start), ntz(end))
         & ~F.coalesce(F.col("quantity") < 0, F.lit(False))
         & ~F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False))
     )
-    active = lines.select("customer_id", month_start(F.col("invoice_ts")).alias("month")).distinct()
-    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    offsets = active.join(cohorts, "customer_id").select(
-        "cohort_month", F.months_between("month", "cohort_month").cast("bigint").alias("month_offset"), "customer_id"
-    )
-    counts = offsets.groupBy("cohort_month", "month_offset").agg(F.count("*").alias("active_customers"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    last_month = month_start(ntz(end))
-    grid = sizes.select(
-        "cohort_month",
-        "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.months_between(last_month, "cohort_month").cast("int"))).alias("month_offset"),
-    ).withColumn("month_offset", F.col("month_offset").cast("bigint"))
-    out = grid.join(counts, ["cohort_month", "month_offset"], "left")
-    return out.select(
+    return purchases.select("customer_id", month_start(F.col("invoice_ts")).alias("month"))
+
+
+def retention_by_cohort(customers: DataFrame, end: str = HISTORY_END) -> DataFrame:
+    """The retention table of customers given with the array of their distinct active ``months``.
+
+    A customer's first month is their cohort, so the customers active at offset 0 are the cohort's size.
+    """
+    active = customers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    counts = active.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("bigint").alias("offset")).agg(F.count("*").alias("n"))
+    cohorts = counts.groupBy("cohort_month").agg(F.map_from_entries(F.collect_list(F.struct("offset", "n"))).alias("active"))
+    last_offset = F.months_between(month_start(ntz(end)), "cohort_month").cast("bigint")
+    grid = cohorts.select("cohort_month", "active", F.explode(F.sequence(F.lit(0).cast("bigint"), last_offset)).alias("month_offset"))
+    counted = grid.select(
         "cohort_month",
         "month_offset",
-        "cohort_size",
-        F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
-        percent(F.coalesce("active_customers", F.lit(0)), "cohort_size").alias("retention_pct"),
+        F.element_at("active", F.lit(0).cast("bigint")).alias("cohort_size"),
+        F.coalesce(F.element_at("active", F.col("month_offset")), F.lit(0)).cast("bigint").alias("active_customers"),
     )
+    return counted.withColumn("retention_pct", percent("active_customers", "cohort_size"))
+
+
+def cohort_retention(
+    spark: SparkSession, tables_dir: str, start: str = HISTORY_START, end: str = HISTORY_END
+) -> DataFrame:
+    """Share of each monthly cohort (month of first purchase) buying again in each later month.
+
+    Lines are reduced to each customer's set of active months before anything
+    else, so the work after the scan is proportional to customers, not lines.
+    """
+    months = active_months(tables.invoice_lines(spark, tables_dir), start, end)
+    return retention_by_cohort(months.groupBy("customer_id").agg(F.collect_set("month").alias("months")), end)
 
 
 def monthly_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
