@@ -10,6 +10,10 @@ Article tags and class names weigh these scores but decide nothing alone, as
 teaser cards are articles too and a wrapper of the whole page may be named after
 its sidebar. An article counts by the share of the page's text that it holds, and
 a name that speaks against a part is ignored where nearly all text lies in it.
+
+Headings and lists of links say little by themselves, so they follow what they
+belong to: a heading or headline stays with the content right below it, and links
+listed inside the article element that holds most of the page's text are its sources.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ LEFT_OUT_NAMES = frozenset(
     "promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 ARTICLE = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LISTS = frozenset("ul ol dl table tbody thead tr blockquote figure".split())  # a heading can stand above these
 PARAGRAPH_ENDS = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？…]")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -60,7 +66,9 @@ class _Blocks:
 
     def __init__(self):
         self.paths: dict[tuple[int, str, str], int] = {}  # (path above, tag, mark), in the order of their numbers from 1
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, path, left out, in an article
+        self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]  # tag, path, left out, in an article
+        # Left out is 0 for text that is read, -1 for text that is not, and in a header outside an article the path around it.
+        self.headers: list[tuple[int, str, int]] = []  # text of such headers: number of the block that follows, text, path around
         self.count: dict[str, int] = defaultdict(int)
         self.text: list[str] = []
         self.links = self.link_chars = 0
@@ -72,6 +80,8 @@ class _Blocks:
             _, path, left_out, _ = self.open[-1]
             if text and not left_out:
                 self.blocks.append((text, path, min(self.link_chars, len(text))))
+            elif text and left_out > 0:
+                self.headers.append((len(self.blocks), text, left_out))
             self.text = []
         self.link_chars = 0
 
@@ -128,11 +138,17 @@ class _Blocks:
         self.end_block()
         if tag in EMPTY:
             return
-        _, path, left_out, in_article = self.open[-1]
+        around, path, left_out, in_article = self.open[-1]
         in_article = in_article or tag in ARTICLE
         names = " ".join(NAMES.findall(attributes)) if attributes else ""
-        named = LEFT_OUT_NAMES.intersection(w.lower() for w in WORD.findall(names)) if names and tag not in ("html", "body", "article", "main") else ()
-        left_out = left_out or tag in LEFT_OUT or tag == "header" and not in_article
+        words = {w.lower() for w in WORD.findall(names)} if names and tag not in ("html", "body", "article", "main") else set()
+        named = words & LEFT_OUT_NAMES
+        if "related" in named and words & {"work", "works"}:  # a section of a paper, not a list of teasers
+            named -= {"related"}
+        if tag in LEFT_OUT or named and left_out:
+            left_out = -1
+        elif tag == "header" and not in_article and not left_out:
+            left_out = -1 if named or around in ("", "html", "body") else path
         mark = " ".join(sorted(named)) or ("article" if tag in ARTICLE else "form" if tag == "form" else "")
         self.open.append((tag, self.paths.setdefault((path, tag, mark), len(self.paths) + 1), left_out, in_article))
         self.count[tag] += 1
@@ -159,8 +175,8 @@ def _smoothed(values: list[float]) -> list[float]:
     return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
-def _weights(paths: list[tuple[int, str, str]], text: dict[int, float]) -> tuple[list[float], list[float]]:
-    """Two weights of each path: one that compares parts of the page, and one for text inside an article.
+def _weights(paths: list[tuple[int, str, str]], text: dict[int, float]) -> tuple[list[float], list[float], list[bool]]:
+    """Two weights of each path, one that compares parts of the page and one for text inside an article, and whether it lies in the main article.
 
     ``text`` is how much text each path holds, weighted by how much it reads like prose.
     """
@@ -190,7 +206,8 @@ def _weights(paths: list[tuple[int, str, str]], text: dict[int, float]) -> tuple
     share = [amount / inside[0] if inside[0] else 0.0 for amount in inside]
     most = max((share[a] for a in article if a), default=0.0)
     part = [NAMED if n else 1.0 if a else OUTSIDE**most for n, a in zip(against, article)]
-    return part, [ARTICLE_WEIGHT ** (share[a] - CARD) if a else 1.0 for a in article]
+    main = [a > 0 and share[a] > 0.5 and paths[a - 1][1] == "article" for a in article]
+    return part, [ARTICLE_WEIGHT ** (share[a] - CARD) if a else 1.0 for a in article], main
 
 
 def main_text(html: str) -> str:
@@ -214,9 +231,35 @@ def main_text(html: str) -> str:
     read = {path: chars[path] for path in count if linked[path] <= chars[path]}
     if not read:
         return ""
-    part, article = _weights(list(page.paths), {path: n * (n / count[path]) * (1 + marks[path] / count[path]) for path, n in read.items()})
+    paths = list(page.paths)
+    part, article, main = _weights(paths, {path: n * (n / count[path]) * (1 + marks[path] / count[path]) for path, n in read.items()})
     least = SHARE * sum(part[path] * score[path] * n for path, n in read.items()) / sum(read.values())
-    return "\n".join(text for text, path, _ in blocks if path in read and part[path] * article[path] * score[path] >= least)
+    content = {path for path in count if (part[path] * article[path] * score[path] >= least if path in read else main[path])}
+    return "\n".join(_with_headings(page, paths, content, part))
+
+
+def _with_headings(page: _Blocks, paths: list[tuple[int, str, str]], content: set[int], part: list[float]) -> list[str]:
+    """The blocks of the content paths in page order, with the headings and headers right above them."""
+    kept: list[str] = []  # from the last block to the first
+    headers = list(page.headers)
+    below = 0  # path around the content that follows, if the next block that is no heading is content
+    for number in range(len(page.blocks) - 1, -1, -1):
+        text, path, link_chars = page.blocks[number]
+        above, tag, _ = paths[path - 1] if path else (0, "", "")
+        heads = tag in HEADINGS and above and above == below and part[path] > NAMED and 2 * link_chars <= len(text)
+        if path in content or heads:
+            kept.append(text)
+        if path in content:
+            while above and tag not in HEADINGS and paths[above - 1][1] in LISTS:
+                above = paths[above - 1][0]
+            below = above
+        elif not heads:
+            below = 0
+        while headers and headers[-1][0] >= number:
+            following, text, around = headers.pop()
+            if following == number and around == below:
+                kept.append(text)
+    return kept[::-1]
 
 
 def with_main_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
