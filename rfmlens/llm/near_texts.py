@@ -33,6 +33,7 @@ TILE_ROWS = 1024  # documents that are compared at once
 COLUMNS = 4096
 LENGTHENING = 8  # a prefix grows by at most this fraction of the shingles that a similar document must hold
 COMMON = 32  # a shingle that more documents hold is left out where the others are enough
+BROADCAST_IDS = 500_000  # ids sent to every executor at most, some 50 MB
 VERIFYING = 16  # comparing two whole sets costs as much as finding so many shared shingles
 
 
@@ -95,6 +96,14 @@ def cheapest_level(levels: np.ndarray, costs: np.ndarray, lowest: int, highest:
     return int(options[np.argmin(found * (1 + VERIFYING / options))])
 
 
+def _home(costs: np.ndarray, keys: np.ndarray) -> int:
+    """Index of the shingle whose holders a document is put in a block with: its most common one.
+
+    Rarer ones would spread the holders of the common one over many blocks, which all meet.
+    """
+    return int(np.lexsort([keys, costs])[-1])
+
+
 def _chosen_prefix(sizes: pa.Array, shingles: pa.Array, percent: int) -> pa.Array:
     """Each document's level, the shingles by which it finds others, and the block that it belongs to (``home``).
 
@@ -112,8 +121,7 @@ def _chosen_prefix(sizes: pa.Array, shingles: pa.Array, percent: int) -> pa.Arra
         rare_enough = common.sum() < lowest_level(-(-percent * size // 100), percent)
         left_out.append(int(common.sum()) if rare_enough else 0)
         inside = inside[~common] if rare_enough else inside
-        fits = cost[inside] <= TILE_ROWS
-        homes.append(int(key[inside[np.lexsort([key[inside], np.where(fits, cost[inside], -cost[inside])])[-1]]]) if len(inside) else None)
+        homes.append(int(key[inside[_home(cost[inside], key[inside])]]) if len(inside) else None)
         keys.append(key[inside])
     lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum([len(own) for own in keys])].astype(np.int32), np.concatenate(keys))
     columns = [pa.array(chosen, pa.int32()), pa.array(left_out, pa.int32()), pa.array(homes, pa.int64()), lists]
@@ -219,7 +227,10 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", word
     met = stable(_meetings(prefixes, percent, tile_rows).select("node", "block", "low", "high"), "meetings")
     meetings = met.count()
     placed = met.join(nodes.drop("least"), "node").withColumn("pack", F.pmod(F.hash("low", "high"), F.lit(max(1, meetings // tile_rows))))
-    texts = join_lookup(docs, placed, ["doc_id"], meetings)  # texts stay in place while the candidates are few
+    compared = met.select("node").distinct().join(nodes, "node").select(F.col("doc_id").alias("compared"))
+    if compared.count() <= BROADCAST_IDS:  # other texts then stay in place
+        docs = docs.join(F.broadcast(compared), F.col("doc_id").eqNullSafe(F.col("compared")), "left_semi")
+    texts = join_lookup(docs, placed, ["doc_id"], meetings)
     found = texts.groupBy("pack").applyInArrow(lambda pack: _tile_links(pack, percent, words), "node bigint, links bigint, other bigint")
     found = stable(found, "text-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
