@@ -21,13 +21,10 @@ share cut points) over one checkpoint of all windows' kept segments.
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import QUARTILES
 from ..functions.numeric import percent
@@ -39,6 +36,7 @@ from ..operators.segments import identified_lines, invoice_partials
 from ..session import join_lookup, new_output_dir, stable
 from ..sources import tables
 from .detail import DETAIL_COLUMNS, detail_from_kept, kept_from_metrics
+from .snapshots import read_persona_snapshot, replace_windows
 
 WINDOW_DETAIL_COLUMNS = ["window_id"] + DETAIL_COLUMNS
 ONE_MICROSECOND = timedelta(microseconds=1)
@@ -183,58 +181,9 @@ def segment_persona_history(spark: SparkSession, tables_dir: str, window_ids: li
     )
 
 
-SNAPSHOT_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("cohort_date", T.TimestampNTZType()),
-        T.StructField("cohort_month", T.TimestampNTZType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("recency", T.LongType()),
-        T.StructField("frequency", T.LongType()),
-        T.StructField("monetary", T.DecimalType(38, 4)),
-        T.StructField("r_score", T.LongType()),
-        T.StructField("f_score", T.LongType()),
-        T.StructField("m_score", T.LongType()),
-        T.StructField("fm_score", T.LongType()),
-        T.StructField("rfm_score", T.StringType()),
-        T.StructField("aov", T.DecimalType(38, 2)),
-        T.StructField("quantity_per_order", T.DecimalType(38, 2)),
-        T.StructField("customer_persona", T.StringType()),
-        T.StructField("window_id", T.LongType()),
-    ]
-)
-
-
-COMMIT_SCHEMA = "window_id bigint, version bigint, run string"
-
-
 def upsert_persona_snapshot(spark: SparkSession, tables_dir: str, table_path: str, window_ids: list[int]) -> None:
-    """Replace the slices of ``window_ids`` in the snapshot table by their current detail.
-
-    The rows are written to a folder of their own first. One small commit file
-    then names that run as the current one of its windows, also of those
-    without any row. A run stopped before its commit changes nothing.
-    """
-    run = uuid.uuid4().hex
-    detail = persona_detail_by_window(spark, tables_dir, window_ids)
-    detail.select(*[f.name for f in SNAPSHOT_SCHEMA.fields]).write.parquet(f"{table_path}/slices/run={run}")
-    newest = _commits(spark, table_path).agg(F.max("version")).first()[0] or 0
-    rows = [(int(w), newest + 1, run) for w in window_ids]
-    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_path}/commits")
-
-
-def _commits(spark: SparkSession, table_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_path}/commits")
-    except AnalysisException:  # no run has committed yet
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-
-
-def read_persona_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
-    """The rows of each window's current run."""
-    current = _commits(spark, table_path).groupBy("window_id").agg(F.max_by("run", "version").alias("run"))
-    slices = spark.read.schema(f"{SNAPSHOT_SCHEMA.toDDL()}, run string").parquet(f"{table_path}/slices")
-    return slices.join(current, ["window_id", "run"], "left_semi").select(*WINDOW_DETAIL_COLUMNS)
+    """Replace the slices of ``window_ids`` in the snapshot table by their current detail."""
+    replace_windows(persona_detail_by_window(spark, tables_dir, window_ids), table_path, window_ids)
 
 
 def persona_snapshot_upsert(
@@ -252,4 +201,4 @@ def persona_snapshot_upsert(
         runs = [all_ids, all_ids[:1]]
     for ids in runs:
         upsert_persona_snapshot(spark, tables_dir, path, ids)
-    return read_persona_snapshot(spark, path)
+    return read_persona_snapshot(spark, path).select(*WINDOW_DETAIL_COLUMNS)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,10 @@ from pyspark.sql import functions as F
 # executor instead of shuffling the large side of a join.
 BROADCAST_ROW_LIMIT = 100_000
 
+# Folders that this process made itself. No other folder is ever removed.
+_made: set[str] = set()
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -43,7 +50,9 @@ def stable(df: DataFrame, purpose: str = "stage") -> DataFrame:
     read only the columns they need.
     """
     spark = df.sparkSession
-    path = new_output_dir(spark, purpose)
+    path = made_here(spark, new_output_dir(spark, purpose))
+    if _stages.get() is not None:
+        _stages.get().append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -53,6 +62,48 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def made_here(spark: SparkSession, path: str) -> str:
+    """Note, before it is written, that this process makes the folder ``path``; one that exists already is not its own."""
+    files, folder = _file_system(spark, path)
+    if not files.exists(folder):
+        _made.add(path)
+    return path
+
+
+def folders_made(parent: str) -> list[str]:
+    """The folders right below ``parent`` that this process made and has not removed."""
+    return sorted(path for path in _made if path.rpartition("/")[0] == parent)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made. Any other path is left as it is."""
+    if path in _made:
+        files, folder = _file_system(spark, path)
+        files.delete(folder, True)
+        _made.discard(path)  # only now, so that a removal that was stopped is taken up again
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stable`` writes inside the ``with`` block when it ends.
+
+    For work whose results are written or collected before the block ends, such as
+    the micro-batches of a stream. DataFrames made inside cannot be read after it.
+    """
+    token = _stages.set([])
+    try:
+        yield
+    finally:
+        for path in _stages.get():
+            remove_made(spark, path)
+        _stages.reset(token)
+
+
 def join_lookup(
     big: DataFrame,
     small: DataFrame,

@@ -27,7 +27,7 @@ from ..functions.timefn import day_start
 from ..operators.segments import line_value, scoring_lines
 from ..plans.detail import DETAIL_COLUMNS, detail_from_kept, kept_from_metrics
 from ..plans.reports import persona_revenue_of
-from ..session import stable
+from ..session import folders_made, made_here, remove_made, stable, temporary_stages
 from ..sources import feed as FD
 from ..sources.tables import INVOICE_FEED_SCHEMA, INVOICE_LINES_SCHEMA
 
@@ -106,7 +106,34 @@ def daily_revenue_updates(lines: DataFrame) -> DataFrame:
 
 def write_epoch(df: DataFrame, table_dir: str, epoch_id: int) -> None:
     """Write one micro-batch's rows to ``table_dir/epoch=<id>``, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
+    path = made_here(df.sparkSession, f"{table_dir}/epoch={epoch_id}")
+    df.write.mode("overwrite").parquet(path)
+
+
+# So many versions of a table that each batch writes whole stay, for readers that began before the newest one.
+KEPT_VERSIONS = 3
+
+
+def _epoch_of(path: str) -> int:
+    return int(re.search(r"epoch=(\d+)", path)[1])
+
+
+def _remove_before(spark: SparkSession, table_dir: str, epoch_id: int) -> None:
+    """Remove the epochs before ``epoch_id`` that this process wrote."""
+    for path in folders_made(table_dir):
+        if _epoch_of(path) < epoch_id:
+            remove_made(spark, path)
+
+
+def write_version(df: DataFrame, table_dir: str, epoch_id: int) -> None:
+    """Write a whole table as the version of its epoch, and remove versions that are no longer needed."""
+    write_epoch(df, table_dir, epoch_id)
+    _remove_before(df.sparkSession, table_dir, epoch_id - KEPT_VERSIONS + 1)
+
+
+def _newest_epoch(table: DataFrame, before: int | None = None) -> int | None:
+    """The newest epoch of a table, taken from the names of its files: it may have no rows, and older ones may be going."""
+    return max((e for e in map(_epoch_of, table.inputFiles()) if before is None or e < before), default=None)
 
 
 # A keyed change table folds its change files into a full snapshot every this many epochs.
@@ -129,9 +156,7 @@ def _snapshot_before(spark: SparkSession, table_dir: str, schema: T.StructType,
         snaps = spark.read.schema(_with_epoch(schema)).parquet(f"{table_dir}/snapshot")
     except AnalysisException:
         return None, None
-    if epoch_id is not None:
-        snaps = snaps.where(F.col("epoch") < F.lit(epoch_id))
-    newest = snaps.agg(F.max("epoch").alias("m")).collect()[0]["m"]
+    newest = _newest_epoch(snaps, epoch_id)
     if newest is None:
         return None, None
     return newest, snaps.where(F.col("epoch") == F.lit(newest)).select(*[f.name for f in schema.fields])
@@ -171,15 +196,16 @@ def write_changes(df: DataFrame, table_dir: str, epoch_id: int, schema: T.Struct
         # Built from the snapshot before this epoch, never from this epoch's own earlier attempt.
         snapshot = _fold(spark, table_dir, schema, keys, upto=epoch_id, base_before=epoch_id)
         write_epoch(snapshot, f"{table_dir}/snapshot", epoch_id)
+        # The snapshot before this one stays, with the changes after it, for readers and for a replay.
+        _remove_before(spark, f"{table_dir}/snapshot", epoch_id - SNAPSHOT_EVERY)
+        _remove_before(spark, f"{table_dir}/changes", epoch_id - SNAPSHOT_EVERY + 1)
 
 
 def read_latest_epoch(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """Rows of the newest complete epoch of a table rewritten whole after each batch."""
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
     table = spark.read.schema(full).parquet(table_dir)
-    # Taken from the files' names: the newest epoch may have no rows.
-    newest = max(int(re.search(r"epoch=(\d+)", path)[1]) for path in table.inputFiles())
-    return table.where(F.col("epoch") == F.lit(newest)).select(*[f.name for f in schema.fields])
+    return table.where(F.col("epoch") == F.lit(_newest_epoch(table))).select(*[f.name for f in schema.fields])
 
 
 def run_query(query_writer, checkpoint_dir: str, every: str | None = None):
@@ -251,11 +277,10 @@ def previous_snapshot(spark: SparkSession, snapshot_dir: str, schema: T.StructTy
         table = spark.read.schema(full).parquet(snapshot_dir)
     except AnalysisException:
         return None
-    before = table.where(F.col("epoch") < F.lit(epoch_id))
-    newest = before.agg(F.max("epoch").alias("m")).collect()[0]["m"]
+    newest = _newest_epoch(table, epoch_id)
     if newest is None:
         return None
-    return before.where(F.col("epoch") == F.lit(newest)).select(*[f.name for f in schema.fields])
+    return table.where(F.col("epoch") == F.lit(newest)).select(*[f.name for f in schema.fields])
 
 
 def apply_changes(previous: DataFrame | None, changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -290,14 +315,15 @@ def run_persona_detail(
     keys = ["customer_id", "country"]
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        write_epoch(df, f"{segments_dir}/changes", epoch_id)
+        write_version(df, f"{segments_dir}/changes", epoch_id)
         changes = spark.read.schema(SEGMENT_SCHEMA).parquet(f"{segments_dir}/changes/epoch={epoch_id}")
         previous = previous_snapshot(spark, f"{segments_dir}/snapshot", SEGMENT_SCHEMA, epoch_id)
-        write_epoch(apply_changes(previous, changes, keys), f"{segments_dir}/snapshot", epoch_id)
+        write_version(apply_changes(previous, changes, keys), f"{segments_dir}/snapshot", epoch_id)
         segments = spark.read.schema(SEGMENT_SCHEMA).parquet(f"{segments_dir}/snapshot/epoch={epoch_id}")
-        kept = stable(kept_from_metrics(segments, window.as_of_ts))
-        detail = detail_from_kept(kept, rules).select(*DETAIL_COLUMNS)
-        write_epoch(detail, detail_dir, epoch_id)
+        with temporary_stages(spark):
+            kept = stable(kept_from_metrics(segments, window.as_of_ts))
+            detail = detail_from_kept(kept, rules).select(*DETAIL_COLUMNS)
+            write_version(detail, detail_dir, epoch_id)
 
     updates = segment_metric_updates(line_stream(spark, source_dir, max_files_per_trigger), window)
     writer = updates.writeStream.outputMode("update").foreachBatch(batch)
@@ -325,9 +351,10 @@ def run_feed_ingest(
     """Validate export files as they arrive; accepted rows and the quarantine are written per epoch."""
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        validated = stable(FD.with_validation(df))
-        write_epoch(FD.typed_rows(validated), accepted_dir, epoch_id)
-        write_epoch(FD.rejected_rows(validated), rejects_dir, epoch_id)
+        with temporary_stages(spark):
+            validated = stable(FD.with_validation(df))
+            write_epoch(FD.typed_rows(validated), accepted_dir, epoch_id)
+            write_epoch(FD.rejected_rows(validated), rejects_dir, epoch_id)
 
     reader = spark.readStream.schema(INVOICE_FEED_SCHEMA)
     if max_files_per_trigger:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from ..config import SEGMENT_KEYS, ScoringWindow
 from ..operators.segments import invoice_partials, scoring_lines
 from ..plans.detail import DETAIL_COLUMNS, detail_from_kept, kept_from_metrics
-from ..session import join_lookup, stable
+from ..session import join_lookup, stable, temporary_stages
 from ..sources import feed as FD
 from ..sources.tables import INVOICE_FEED_SCHEMA
-from .jobs import FEED_ACCEPTED_SCHEMA, run_query, write_epoch
+from .jobs import FEED_ACCEPTED_SCHEMA, run_query, write_epoch, write_version
 
 KEYS = list(SEGMENT_KEYS)
 CHANGES_DDL = "batch_id bigint, customer_id bigint, country string, persona_before string, persona_after string"
@@ -85,6 +85,10 @@ def run_persona_changes(
     invoices = stable(invoice_partials(scoring_lines(lines, window), KEYS), "invoice-versions")
 
     def batch(df: DataFrame, epoch_id: int) -> None:
+        with temporary_stages(spark):
+            take_in(df, epoch_id)
+
+    def take_in(df: DataFrame, epoch_id: int) -> None:
         validated = stable(FD.with_validation(df), "feed-batch")
         write_epoch(FD.typed_rows(validated), f"{table_dir}/accepted", epoch_id)
         write_epoch(FD.rejected_rows(validated), f"{table_dir}/rejects", epoch_id)
@@ -97,7 +101,7 @@ def run_persona_changes(
         kept = stable(kept_from_metrics(metrics, window.as_of_ts), "kept-by-delivery")
         detail = stable(detail_from_kept(kept, rules, ["batch_id"]).select("batch_id", *DETAIL_COLUMNS), "detail-by-delivery")
         write_epoch(changes_between(detail, deliveries), f"{table_dir}/changes", epoch_id)
-        write_epoch(detail.where(F.col("batch_id") == new[-1]).drop("batch_id"), f"{table_dir}/detail", epoch_id)
+        write_version(detail.where(F.col("batch_id") == new[-1]).drop("batch_id"), f"{table_dir}/detail", epoch_id)
 
     reader = spark.readStream.schema(INVOICE_FEED_SCHEMA)
     if max_files_per_trigger:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..plans.history import HISTORY_END, HISTORY_START, active_months, retention_by_cohort
-from .jobs import current_rows, line_stream, read_latest_epoch, run_query, write_changes, write_epoch
+from .jobs import current_rows, line_stream, read_latest_epoch, run_query, write_changes, write_version
 
 CUSTOMER_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("months", T.ArrayType(T.TimestampNTZType()))])
 RETENTION_SCHEMA = T.StructType(
@@ -42,7 +42,7 @@ def run_cohort_retention(
     def batch(df: DataFrame, epoch_id: int) -> None:
         write_changes(df, f"{table_dir}/customers", epoch_id, CUSTOMER_SCHEMA, ["customer_id"])
         customers = current_rows(spark, f"{table_dir}/customers", CUSTOMER_SCHEMA, ["customer_id"])
-        write_epoch(retention_by_cohort(customers, end).coalesce(1), f"{table_dir}/retention", epoch_id)
+        write_version(retention_by_cohort(customers, end).coalesce(1), f"{table_dir}/retention", epoch_id)
 
     months = active_months(line_stream(spark, source_dir, max_files_per_trigger), start, end)
     updates = months.groupBy("customer_id").agg(F.collect_set("month").alias("months"))

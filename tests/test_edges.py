@@ -11,6 +11,7 @@ from rfmlens.functions.timefn import ntz, ts_text, whole_days
 from rfmlens.operators.personas import validate_rules
 from rfmlens.operators.quantiles import approx_percentiles
 from rfmlens.plans import windows as W
+from rfmlens.plans.snapshots import SNAPSHOT_SCHEMA, read_persona_snapshot
 from rfmlens.plans.extract import write_extract
 from rfmlens.plans.reports import write_delimited
 from rfmlens.streaming.jobs import read_latest_epoch, write_epoch
@@ -63,11 +64,11 @@ def test_sketch_percentiles_of_any_group_size(spark):
 def test_snapshot_slices(spark, scratch, monkeypatch):
     """A window that becomes empty loses its rows; a run without its commit changes nothing."""
     path = os.path.join(scratch, uuid.uuid4().hex)
-    row = {f.name: None for f in W.SNAPSHOT_SCHEMA.fields}
+    row = {f.name: None for f in SNAPSHOT_SCHEMA.fields}
     held = {1: 2, 2: 1}
-    detail = lambda spark, tables, ids: spark.createDataFrame([tuple((row | {"window_id": w}).values()) for w in ids for _ in range(held[w])], W.SNAPSHOT_SCHEMA)
+    detail = lambda spark, tables, ids: spark.createDataFrame([tuple((row | {"window_id": w}).values()) for w in ids for _ in range(held[w])], SNAPSHOT_SCHEMA)
     monkeypatch.setattr(W, "persona_detail_by_window", detail)
-    counts = lambda: {r["window_id"]: r["n"] for r in W.read_persona_snapshot(spark, path).groupBy("window_id").agg(F.count("*").alias("n")).collect()}
+    counts = lambda: {r["window_id"]: r["n"] for r in read_persona_snapshot(spark, path).groupBy("window_id").agg(F.count("*").alias("n")).collect()}
     W.upsert_persona_snapshot(spark, "", path, [2, 1])
     assert counts() == {1: 2, 2: 1}
     held[1] = 0
