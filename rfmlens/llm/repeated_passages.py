@@ -32,6 +32,7 @@ LENGTH = 50
 GRAM = 24  # bytes of an anchor's gram, three machine words
 RUN_BYTES = 2 << 20  # text that is sorted at once
 PART_BYTES = 16 << 20  # text whose items one task merges, on average
+PLACE_BITS = 23  # enough for a gram's place in the longest run: two times RUN_BYTES and a string
 COMPARED_KEYS = 50_000  # keys whose strings are compared at once, but for those of one gram
 LAST = np.iinfo(np.int64).max  # the order of a document without an id
 
@@ -53,7 +54,7 @@ def _anchors(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarr
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     hashes ^= hashes >> np.uint64(32)
-    low = np.uint64(max(1, int(grams).bit_length()))
+    low = np.uint64(PLACE_BITS)  # the same in every run, as equal strings must find the same anchor
     least = (hashes >> low << low) | np.arange(grams, dtype=np.uint64)
     reach, width = length - GRAM + 1, 1
     while 2 * width <= reach:
