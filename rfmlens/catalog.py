@@ -18,6 +18,8 @@ from .plans import reports as R
 from .plans import reports_sql as RS
 from .plans import refresh as RF
 from .plans import refresh_sql as RFS
+from .plans import repair as RE
+from .plans import repair_sql as RES
 from .plans import repurchase as RP
 from .plans import extract as X
 from .plans import feed as FE
@@ -103,6 +105,7 @@ JOBS: dict[str, Job] = {
     "invoice_lines_quality_report": _job(Q.invoice_lines_quality_report, HS.INVOICE_LINES_QUALITY_REPORT_SQL),
     "duplicate_line_groups": _job(Q.duplicate_line_groups, HS.DUPLICATE_LINE_GROUPS_SQL),
     "inconsistent_invoices": _job(Q.inconsistent_invoices, HS.INCONSISTENT_INVOICES_SQL),
+    "invoice_lines_repair": _job(RE.invoice_lines_repair, RES.INVOICE_LINES_REPAIR_SQL),
     "country_spelling_variants": _job(Q.country_spelling_variants, HS.COUNTRY_SPELLING_VARIANTS_SQL),
     "approx_customers_by_country": _job(Q.approx_customers_by_country),
     "dashboard_extract": _job(X.dashboard_extract, DS.PERSONA_DETAIL_SQL),
