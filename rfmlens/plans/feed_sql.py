@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from .detail_sql import DETAIL_SELECT, detail_ctes
 
-WS = "' ' || chr(9) || chr(13) || chr(10)"
+WS = " || ".join(f"chr({code})" for code in (9, 10, 11, 12, 13, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288))
 
 
 def _t(col: str) -> str:

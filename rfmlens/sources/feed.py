@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from ..functions.text import empty_to_null, trim_ws
 from .tables import FEED_TEXT_COLUMNS, INVOICE_LINE_COLUMNS
 
-# Exported formats, as the export writes them.
-QUANTITY_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-PRICE_PATTERN = r"^-?[0-9]{1,14}(\.[0-9]{1,4})?$"
-CUSTOMER_PATTERN = r"^[0-9]+(\.0)?$"
+# Exported formats, as the export writes them. Unlike $, \z allows no line break at the end.
+QUANTITY_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+PRICE_PATTERN = r"^-?[0-9]{1,14}(\.[0-9]{1,4})?\z"
+CUSTOMER_PATTERN = r"^[0-9]+(\.0)?\z"
 
 # Fields checked, in the order that names a row's rejection reason.
 CHECK_ORDER = ["invoice_no", "quantity", "invoice_date", "unit_price", "customer_id"]
@@ -51,7 +51,7 @@ def parsed_unit_price() -> Column:
 
 def parsed_customer_id() -> Column:
     c = _t("customer_id")
-    return F.when(c.rlike(CUSTOMER_PATTERN), F.regexp_replace(c, r"\.0$", "").try_cast("bigint"))
+    return F.when(c.rlike(CUSTOMER_PATTERN), F.regexp_replace(c, r"\.0\z", "").try_cast("bigint"))
 
 
 def checks() -> dict[str, Column]:

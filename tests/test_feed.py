@@ -79,3 +79,15 @@ def test_merge_replaces_whole_invoices_and_is_idempotent(spark):
     assert got == [("", 1), ("500", 8), ("500", 9), ("501", 1), ("501", 1), ("900", 1)]
     again = merge_lines(merged, accepted)
     assert sorted((r["invoice_no"] or "", r["quantity"]) for r in again.collect()) == got
+
+
+def test_all_white_space_around_checked_fields_is_trimmed(spark):
+    """A vertical tab, a next-line character and a line separator count like spaces, in every checked field."""
+    spaces = ["\v", "\u0085", "\u2028", "\u00a0", "\u3000", "\n"]
+    fields = {"invoice_no": "536365", "quantity": "6", "invoice_date": "12/9/2011 8:26", "unit_price": "2.55", "customer_id": "20431"}
+    rows = [_row(n, 1, **{name: f"{s}{value}{s}"}) for n, (s, (name, value)) in enumerate((s, f) for s in spaces for f in fields.items())]
+    rows.append(_row(99, 1, quantity="6\n6"))
+    validated = FD.with_validation(spark.createDataFrame(rows, INVOICE_FEED_SCHEMA))
+    assert [(r["row_id"], r["reason"]) for r in validated.where("reason is not null").collect()] == [(99, "quantity")]
+    typed = {r["row_id"]: r for r in FD.typed_rows(validated).collect()}
+    assert all(typed[5 * n]["invoice_no"] == "536365" for n in range(len(spaces)))
