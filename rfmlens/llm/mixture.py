@@ -3,7 +3,8 @@
 Tokens are summed per combination of the margins (source, language, topic).
 The combinations' weights are then raked: scaled to each margin's targets in
 turn until all margins fit. A document is sampled with its combination's
-calibrated probability. Only Spark's own functions are used.
+calibrated probability, or all documents stay and those of combinations below
+their weight are repeated. Only Spark's own functions are used.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from ..session import join_lookup, stable
 
 MARGINS = ("source", "lang", "topic")
-# A margin's default target for a value is its share of the tokens to this power: rare values gain a little.
-FLATTENING = 0.97
+# A margin's default target for a value is its share of the tokens to this power: rare values gain on common ones.
+FLATTENING = 0.7
 LEAST_SHARE = 0.01  # values with a smaller share of the tokens gain no more than one with this share
 ROUNDS_A_STEP = 3
 TOLERANCE = 0.002
@@ -84,7 +85,26 @@ def full_rate(rates: DataFrame) -> float:
     return 1.0
 
 
-def with_mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None, margins: tuple[str, ...] = MARGINS, text: str = "text", doc_id: str = "doc_id", seed: int = 17) -> DataFrame:
+def single_rate(rates: DataFrame) -> float:
+    """The rate (of ``rate``, ``tokens``) up to which documents enter a mix with repeats once.
+
+    Combinations with a lower rate hold at most ``TOLERANCE`` of the tokens, so a few
+    stray documents that should hardly enter don't multiply all others.
+    """
+    step = F.floor(F.log("rate") * RATE_STEPS)
+    steps = rates.where("rate > 0").groupBy(step.alias("step")).agg(F.sum("tokens").alias("tokens"), F.min("rate").alias("rate")).orderBy("step").collect()
+    below, most = 0, TOLERANCE * sum(row["tokens"] for row in steps)
+    for row in steps:
+        below += row["tokens"]
+        if below > most:
+            return row["rate"]
+    return 1.0
+
+
+def with_mixture(
+    docs: DataFrame, targets: dict[str, DataFrame] | None = None, margins: tuple[str, ...] = MARGINS, text: str = "text", doc_id: str = "doc_id", seed: int = 17,
+    copies: str | None = None,
+) -> DataFrame:
     """Add ``tokens``, the calibrated ``probability`` of each document and whether it is ``sampled``.
 
     The largest probability is 1, so no document is repeated, and the expected
@@ -93,12 +113,21 @@ def with_mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None, m
     or topic is a value of its own; a null text counts as one token. Sampling
     depends only on the document's id and text, so a rerun gives the same rows.
     Columns of ``docs`` with the names of the added ones are replaced.
+
+    ``copies`` names a column for a mix that reaches the targets without leaving
+    documents out: how often each one enters it. That is at least once, but for
+    documents with a value whose target is 0.
     """
-    rows = docs.drop("probability", "sampled").withColumn("tokens", estimated_tokens(F.col(text)))
+    added = [copies] if copies else []
+    rows = docs.drop("probability", "sampled", *added).withColumn("tokens", estimated_tokens(F.col(text)))
     cells = stable(rows.groupBy(*margins).agg(F.sum("tokens").alias("tokens")), "mixture-cells")
     weights = raked(cells, targets or {m: default_targets(cells, m) for m in margins})
     rate = F.when(F.col("weight") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    rates = weights.select(*margins, "weight", rate.alias("rate"))
-    rates = stable(rates.select(*margins, F.least(F.col("rate") / full_rate(rates), F.lit(1.0)).alias("probability")), "mixture-rates")
+    rates = weights.select(*margins, "weight", "tokens", rate.alias("rate"))
+    scaled = [F.least(F.col("rate") / full_rate(rates), F.lit(1.0)).alias("probability")]
+    if copies:
+        scaled.append(F.when(F.col("rate") > 0, F.greatest(F.col("rate") / single_rate(rates), F.lit(1.0))).otherwise(0.0).alias("__copies"))
+    rates = stable(rates.select(*margins, *scaled), "mixture-rates")
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), F.lit(1 << 40)) / float(1 << 40)
-    return join_lookup(rows, rates, list(margins), rates.count()).withColumn("sampled", draw < F.col("probability"))
+    mixed = join_lookup(rows, rates, list(margins), rates.count()).withColumn("sampled", draw < F.col("probability"))
+    return mixed.withColumn(copies, F.floor(F.col("__copies") + draw)).drop("__copies") if copies else mixed

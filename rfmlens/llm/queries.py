@@ -109,9 +109,9 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The probability with which each document enters the training mix, and whether it was drawn."""
+    """How often each document enters the training mix; and, for a mix without repeats, its probability and whether it was drawn."""
     docs = _table(spark, tables_dir, "documents").withColumn("topic", text_topic(F.col("text")))
-    return with_mixture(docs).select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+    return with_mixture(docs, copies="copies").select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled", "copies")
 
 
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -312,6 +312,18 @@ def test_mixture_replaces_columns_of_its_own_names(spark):
     assert {(r["probability"], r["sampled"]) for r in mixed.collect()} == {(1.0, True)}
 
 
+def test_mixture_with_copies_moves_shares_and_keeps_every_document(spark):
+    rows = [(i, "word " * 20, "rare" if i % 10 == 0 else "common", "x", "t") for i in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    mixed = with_mixture(df, copies="copies")
+    assert mixed.where("copies >= 1").count() == 4000
+    tokens = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum(F.col("tokens") * F.col("copies")).alias("n")).collect()}
+    wanted = 0.1**0.7 / (0.1**0.7 + 0.9**0.7)  # 0.177, from a share of 0.1
+    assert abs(tokens["rare"] / sum(tokens.values()) - wanted) < 0.01
+    none = {"source": spark.createDataFrame([("common", 1.0)], "source string, target double")}
+    assert with_mixture(df, none, copies="copies").groupBy("source").agg(F.max("copies").alias("n")).where("n = 0").first()["source"] == "rare"
+
+
 def test_rare_values_do_not_thin_out_the_mixture(spark):
     rows = [(i, "word " * 2000 if i >= 200 else "word", "ab"[i % 2] if i >= 200 else f"rare {i}", "x", "t") for i in range(2200)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
