@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rfmlens.llm.components import component_of
 from rfmlens.llm.exact_copies import chunk_identifier, exact_groups, keep_one_per_text
 from rfmlens.llm.mixture import with_mixture
@@ -324,6 +325,13 @@ def test_mixture_with_copies_moves_shares_and_keeps_every_document(spark):
     assert with_mixture(df, none, copies="copies").groupBy("source").agg(F.max("copies").alias("n")).where("n = 0").first()["source"] == "rare"
 
 
+def test_pipeline_mix_leaves_no_document_out(spark):
+    rows = [(i, f"text {i}", "rare" if i % 10 == 0 else "common", "x") for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    mixed = corpus_pipeline.mix_sources(spark, df, "")
+    assert mixed.count() == 400 and mixed.where("source = 'rare'").agg(F.avg("copies")).first()[0] > 1.5
+
+
 def test_rare_values_do_not_thin_out_the_mixture(spark):
     rows = [(i, "word " * 2000 if i >= 200 else "word", "ab"[i % 2] if i >= 200 else f"rare {i}", "x", "t") for i in range(2200)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
