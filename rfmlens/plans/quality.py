@@ -16,6 +16,24 @@ from .history import HISTORY_START
 HISTORY_LAST_SECOND = "2011-12-09 23:59:59"
 
 
+# Invoices that may hold a larger share of all lines are dealt by whole line, so that none fills one task.
+LARGE_INVOICE_SHARE = 0.01
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line (NULL equal to NULL) with its number of ``copies``.
+
+    Lines are dealt by invoice before they are grouped. Few lines have copies, so
+    grouping them first would hold nearly every line of a task in memory. The lines
+    of an invoice share most of their values: side by side they take little room.
+    """
+    large = [n for n in lines.stat.freqItems(["invoice_no"], LARGE_INVOICE_SHARE).first()[0] if n is not None]
+    own_home = F.col("invoice_no").isNotNull() & ~F.col("invoice_no").isin(large)
+    home = F.when(own_home, F.xxhash64("invoice_no")).otherwise(F.xxhash64(*INVOICE_LINE_COLUMNS))
+    dealt = lines.withColumn("__home", home).repartition("__home")
+    return dealt.groupBy("__home", *INVOICE_LINE_COLUMNS).agg(F.count("*").alias("copies")).drop("__home")
+
+
 def _check_columns() -> list[tuple[str, F.Column]]:
     ts = F.col("invoice_ts")
     out = [(f"null_{c}", F.col(c).isNull()) for c in INVOICE_LINE_COLUMNS]
@@ -38,9 +56,7 @@ def invoice_lines_quality_report(spark: SparkSession, tables_dir: str) -> DataFr
     counts = lines.agg(
         F.count("*").alias("rows"), *[F.count(F.when(cond, True)).alias(name) for name, cond in checks]
     )
-    copies = lines.groupBy(*INVOICE_LINE_COLUMNS).agg(F.count("*").alias("k")).agg(
-        F.coalesce(F.sum(F.col("k") - 1), F.lit(0)).alias("duplicate_copies")
-    )
+    copies = distinct_lines(lines).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_copies"))
     totals = counts.collect()[0]
     if totals["rows"] == 0:
         raise ValueError("invoice_lines is empty")
@@ -53,8 +69,7 @@ def invoice_lines_quality_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 def duplicate_line_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines occurring more than once, exactly alike (NULL equal to NULL), with their number of copies."""
-    lines = tables.invoice_lines(spark, tables_dir)
-    return lines.groupBy(*INVOICE_LINE_COLUMNS).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    return distinct_lines(tables.invoice_lines(spark, tables_dir)).where(F.col("copies") > 1)
 
 
 def inconsistent_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:

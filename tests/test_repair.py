@@ -5,6 +5,7 @@ import uuid
 from datetime import datetime
 from decimal import Decimal
 
+from rfmlens.plans.quality import distinct_lines
 from rfmlens.plans.repair import country_repairs, invoice_lines_repair
 from rfmlens.sources.tables import INVOICE_LINES_SCHEMA
 
@@ -24,3 +25,16 @@ def test_repair_unites_spellings_and_copies(spark, data_root, scratch):
     assert repaired.count() == 5 and country_repairs(repaired).count() == 0
     assert repaired.distinct().count() == 5
     assert spark.read.parquet(f"{base}/invoice_lines.parquet").count() == len(lines)
+
+
+def test_distinct_lines_are_dealt_by_invoice_before_grouping(spark):
+    lines = [_line(None, 1, None)] * 3 + [_line(None, 2, "EIRE")] + [_line("large", 3, "EIRE", n % 50) for n in range(500)] + [_line(str(n), 4, "EIRE") for n in range(200)]
+    found = distinct_lines(spark.createDataFrame(lines, INVOICE_LINES_SCHEMA))
+    copies = {}
+    for line in lines:
+        copies[line] = copies.get(line, 0) + 1
+    assert sorted(r["copies"] for r in found.collect()) == sorted(copies.values())
+    assert {(r["customer_id"], r["copies"]) for r in found.where("invoice_no is null").collect()} == {(1, 3), (2, 1)}
+    plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
+    # Grouping whole lines before the exchange would hold a task's lines in memory.
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
