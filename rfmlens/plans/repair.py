@@ -10,6 +10,7 @@ from ..session import join_lookup, new_output_dir, stable
 from ..sources import tables
 from ..sources.tables import INVOICE_LINE_COLUMNS, INVOICE_LINES_SCHEMA
 from .detail import persona_detail_of
+from .quality import distinct_lines
 
 
 def country_repairs(lines: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ def invoice_lines_repair(spark: SparkSession, tables_dir: str, out_dir: str | No
     repairs = stable(country_repairs(lines), "country-repairs")
     n_repairs = repairs.count()
     out = out_dir or new_output_dir(spark, "invoice-lines-repaired")
-    repaired = with_repaired_country(lines, repairs, n_repairs).select(*INVOICE_LINE_COLUMNS).distinct()
-    repaired.write.mode("errorifexists").parquet(out)
+    repaired = distinct_lines(with_repaired_country(lines, repairs, n_repairs).select(*INVOICE_LINE_COLUMNS))
+    repaired.select(*INVOICE_LINE_COLUMNS).write.mode("errorifexists").parquet(out)
 
     columns = ["customer_id", "country", "customer_persona", "monetary"]
     given = with_repaired_country(persona_detail_of(lines, rules).select(*columns), repairs, n_repairs)
