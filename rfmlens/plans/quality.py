@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ HISTORY_LAST_SECOND = "2011-12-09 23:59:59"
 
 # Invoices that may hold a larger share of all lines are dealt by whole line, so that none fills one task.
 LARGE_INVOICE_SHARE = 0.01
+# Lines that a task groups at once, some 100 MB. Larger tables take more tasks, not more memory.
+TASK_LINES = 200_000
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -26,11 +30,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     Lines are dealt by invoice before they are grouped. Few lines have copies, so
     grouping them first would hold nearly every line of a task in memory. The lines
     of an invoice share most of their values: side by side they take little room.
+    The number of parts follows the number of lines.
     """
     large = [n for n in lines.stat.freqItems(["invoice_no"], LARGE_INVOICE_SHARE).first()[0] if n is not None]
     own_home = F.col("invoice_no").isNotNull() & ~F.col("invoice_no").isin(large)
     home = F.when(own_home, F.xxhash64("invoice_no")).otherwise(F.xxhash64(*INVOICE_LINE_COLUMNS))
-    dealt = lines.withColumn("__home", home).repartition("__home")
+    dealt = lines.withColumn("__home", home).repartition(math.ceil(lines.count() / TASK_LINES) or 1, "__home")
     return dealt.groupBy("__home", *INVOICE_LINE_COLUMNS).agg(F.count("*").alias("copies")).drop("__home")
 
 

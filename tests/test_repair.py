@@ -5,6 +5,7 @@ import uuid
 from datetime import datetime
 from decimal import Decimal
 
+from rfmlens.plans import quality
 from rfmlens.plans.quality import distinct_lines
 from rfmlens.plans.repair import country_repairs, invoice_lines_repair
 from rfmlens.sources.tables import INVOICE_LINES_SCHEMA
@@ -38,3 +39,11 @@ def test_distinct_lines_are_dealt_by_invoice_before_grouping(spark):
     plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
     # Grouping whole lines before the exchange would hold a task's lines in memory.
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
+
+
+def test_larger_tables_are_grouped_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_LINES", 100)
+    lines = spark.createDataFrame([_line(str(n), n, "EIRE") for n in range(2000)], INVOICE_LINES_SCHEMA)
+    held = quality.distinct_lines(lines).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(held) == 20 and sum(held) == 2000 and max(held) < 200
+    assert quality.distinct_lines(lines.where("false")).count() == 0
