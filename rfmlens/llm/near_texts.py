@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import join_lookup, stable
+from .batches import text_steps
 from .components import component_of
 from .shingles import shingle_sets
 
@@ -196,7 +197,7 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", word
 
     @F.arrow_udf("struct<n: bigint, a: bigint, b: bigint, base: int, keys: array<bigint>>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in text_steps(batches):
             about, keys = [], [np.empty(0, np.uint64)]
             for found in shingle_sets(batch, words):
                 base, highest = prefix_lengths(len(found), percent) if len(found) else (0, 1)
@@ -223,7 +224,8 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", word
     def chosen(sizes: pa.Array, shingles: pa.Array) -> pa.Array:
         return _chosen_prefix(sizes, shingles, percent)
 
-    prefixes = stable(shared.select("node", "n", chosen("n", "shingles").alias("prefix")).select("node", "n", "prefix.*").where("home is not null"), "prefixes")
+    # Filtering the stored rows, not the function's results: a filter on these would run it twice, in two Python workers a task.
+    prefixes = stable(shared.select("node", "n", chosen("n", "shingles").alias("prefix")).select("node", "n", "prefix.*"), "prefixes").where("home is not null")
     met = stable(_meetings(prefixes, percent, tile_rows).select("node", "block", "low", "high"), "meetings")
     meetings = met.count()
     placed = met.join(nodes.drop("least"), "node").withColumn("pack", F.pmod(F.hash("low", "high"), F.lit(max(1, meetings // tile_rows))))

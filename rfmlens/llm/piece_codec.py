@@ -26,6 +26,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import text_steps
+
 SPACE = "▁"
 CACHED_WORDS = 300_000
 LONGEST_CACHED_WORD = 48
@@ -163,7 +165,7 @@ def with_pieces(docs: DataFrame, model_path: str, text: str = "text", ids: str =
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = encoder(model)
-        for batch in batches:
+        for batch in text_steps(batches):
             lists, texts = [], []
             for value in batch:
                 found = codec.encode(value.as_py() or "")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from .batches import text_steps
+
 # Labelled documents used for training at the most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 
@@ -115,8 +117,9 @@ def train(x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 4, bins: i
 
 
 @F.arrow_udf(ArrayType(DoubleType()))
-def _statistics(texts: pa.Array) -> pa.Array:
-    return pa.array(list(document_statistics([t or "" for t in texts.to_pylist()])), pa.list_(pa.float64()))
+def _statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in text_steps(batches):
+        yield pa.array(list(document_statistics([t or "" for t in texts.to_pylist()])), pa.list_(pa.float64()))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", rows: int = TRAINING_ROWS) -> BoostedTrees:
@@ -137,7 +140,7 @@ def with_quality(docs: DataFrame, model: BoostedTrees, text: str = "text", out:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in text_steps(batches):
             yield pa.array(model.probability(document_statistics([t or "" for t in batch.to_pylist()])), pa.float64())
 
     return docs.withColumn(out, score(F.col(text)))
