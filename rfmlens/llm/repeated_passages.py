@@ -33,7 +33,7 @@ GRAM = 24  # bytes of an anchor's gram, three machine words
 RUN_BYTES = 2 << 20  # text that is sorted at once
 PART_BYTES = 16 << 20  # text whose items one task merges, on average
 PLACE_BITS = 23  # enough for a gram's place in the longest run: two times RUN_BYTES and a string
-COMPARED_KEYS = 50_000  # keys whose strings are compared at once, but for those of one gram
+COMPARED_KEYS = 5_000  # keys whose strings are compared at once, but for those of one gram; each takes a few KB meanwhile
 LAST = np.iinfo(np.int64).max  # the order of a document without an id
 
 RUN = "bytes: bigint, text: binary, sizes: binary, orders: binary, rows: binary, offsets: binary"
@@ -80,10 +80,14 @@ def _keys(data: np.ndarray, anchor: np.ndarray, first: np.ndarray, count: np.nda
     """One row per item: the suffix at its anchor, the bytes before it backwards, and the lengths of both."""
     reach = length - GRAM + 1
     before = anchor - first
-    after = np.arange(length) < (count + length - 1 - before)[:, None]
-    right = np.where(after, data[np.minimum(anchor[:, None] + np.arange(length), len(data) - 1)], 0)
-    left = np.where(np.arange(reach - 1) < before[:, None], data[np.maximum(anchor[:, None] - 1 - np.arange(reach - 1), 0)], 0)
-    return np.hstack([right, left, before[:, None] + 1, count[:, None]]).astype(np.uint8)
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(data, (reach - 1, length)), reach - 1 + length)[anchor]
+    keys = np.empty((len(anchor), length + reach + 1), np.uint8)  # filled in place, as there can be a key for every few bytes of text
+    keys[:, :length] = around[:, reach - 1 :]
+    keys[:, length:-2] = around[:, : reach - 1][:, ::-1]
+    keys[:, :length][np.arange(length) >= (count + length - 1 - before)[:, None]] = 0
+    keys[:, length:-2][np.arange(reach - 1) >= before[:, None]] = 0
+    keys[:, -2], keys[:, -1] = before + 1, count
+    return keys
 
 
 def _earliest(same: np.ndarray, orders: np.ndarray) -> np.ndarray:
@@ -102,10 +106,11 @@ def repeated_strings(keys: np.ndarray, shared: np.ndarray, orders: np.ndarray, l
     kind = np.cumsum(~same) - 1
     gram = np.cumsum(shared[first] < GRAM) - 1
     several = np.flatnonzero(np.bincount(gram)[gram] > 1)
+    gram = gram[several]
     held = np.zeros((len(first), reach), bool)
     at = 0
     while at < len(several):
-        to = np.searchsorted(gram[several], gram[several[min(at + COMPARED_KEYS, len(several)) - 1]], "right")
+        to = np.searchsorted(gram, gram[min(at + COMPARED_KEYS, len(several)) - 1], "right")
         chosen = several[at:to]
         key, own = keys[first[chosen]].astype(np.uint8), earliest[first[chosen]]
         before = key[:, -2:-1].astype(np.int64) - 1
@@ -202,15 +207,12 @@ def _span_table(spans: list[np.ndarray]) -> pa.Table:
     return pa.table(dict(zip(("row", "begin", "end"), np.concatenate([np.empty((0, 3), np.int64), *spans]).T.copy())))
 
 
-def _merged_spans(table: pa.Table, length: int) -> pa.Table:
-    """Repeated strings found among the runs of one part, beside those that the runs had found themselves."""
-    decided = [np.frombuffer(d, np.int64).reshape(-1, 3) for d in table["decided"].drop_null().to_pylist()]
-    table = table.filter(table["lead"].is_valid())
-    if not len(table):
-        return _span_table(decided)
+def _merged_items(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The items of all runs of one part in order: keys, prefixes shared with the one before, document orders, rows and starts."""
     width = 2 * length - GRAM + 2
     runs, sources, keys = [], [], []
-    for row in table.to_pylist():
+    for k in range(len(table)):
+        row = {c: table[c][k].as_py() for c in ("lead", "tails", "orders", "rows", "starts")}
         shared = np.frombuffer(row["lead"], np.uint8)
         tails = pa.decompress(row["tails"], int(width * len(shared) - shared.sum(dtype=np.int64)), "zstd")
         keys.append(front_decoded(shared, tails, width))
@@ -221,7 +223,17 @@ def _merged_spans(table: pa.Table, length: int) -> pa.Table:
     run, index = np.array(order, dtype=np.int64).reshape(-1, 2).T
     first = np.cumsum([0, *[len(s[0]) for s in sources]])[run] + index
     orders, rows, starts = (np.concatenate([s[k] for s in sources])[first] for k in range(3))
-    repeated = repeated_strings(np.concatenate(keys)[first], np.array(shared), orders, length)
+    return np.concatenate(keys)[first], np.array(shared, np.uint8), orders, rows, starts
+
+
+def _merged_spans(table: pa.Table, length: int) -> pa.Table:
+    """Repeated strings found among the runs of one part, beside those that the runs had found themselves."""
+    decided = [np.frombuffer(d, np.int64).reshape(-1, 3) for d in table["decided"].drop_null().to_pylist()]
+    table = table.filter(table["lead"].is_valid())
+    if not len(table):
+        return _span_table(decided)
+    keys, shared, orders, rows, starts = _merged_items(table, length)
+    repeated = repeated_strings(keys, shared, orders, length)
     edges = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (item, begin), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
     return _span_table([*decided, _spans(rows[item], starts[item] + begin, starts[item] + end)])
