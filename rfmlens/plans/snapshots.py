@@ -100,7 +100,8 @@ def clean_up(spark: SparkSession, table_path: str, keep_versions: int = KEEP_VER
     for path in folders_made(f"{table_path}/versions"):
         if int(path.rpartition("=")[2]) not in kept:
             remove_made(spark, path)
-    needed = {run for version in _versions(spark, table_path).values() for run in version.values()}
+            versions.pop(int(path.rpartition("=")[2]), None)  # a stopped run can have left a folder without a list
+    needed = {run for version in versions.values() for run in version.values()}
     for path in folders_made(f"{table_path}/slices"):
         if path.rpartition("=")[2] not in needed:
             remove_made(spark, path)

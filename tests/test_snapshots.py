@@ -50,6 +50,16 @@ def test_kept_versions_stay_readable_and_storage_stays_flat(spark, scratch):
     assert got == {(11, 0): 2, (11, 2): 2, (12, 0): 2, (12, 2): 2}  # run 10 left window 1 without rows
 
 
+def test_clean_up_reads_the_versions_once(spark, scratch, monkeypatch):
+    path, read, versions = f"{scratch}/{uuid.uuid4().hex}", [], S._versions
+    for run in range(3):
+        S.replace_windows(_detail(spark, 1, [run]), path, [1])
+    monkeypatch.setattr(S, "_versions", lambda *a: read.append(a) or versions(*a))
+    S.clean_up(spark, path, 1)
+    assert len(read) == 1 and _content(spark, path) == [(1, 2)]
+    assert {part: len(own) for part, own in _folders(path).items()} == {"slices": 1, "versions": 1}
+
+
 def test_folders_of_others_stay(spark, scratch):
     path = f"{scratch}/{uuid.uuid4().hex}"
     S.replace_windows(_detail(spark, 1, [1]), path, [1])
