@@ -20,6 +20,11 @@ distributed passes over the (checkpointed) values:
 The sketch only decides how much data the last pass sorts, never the
 answer: should a target rank fall outside its bracket, the bucket between
 brackets that holds it is resolved the same way.
+
+A value can belong to several groups at once, such as a segment that stays as it
+is over many points in time. Its group key is then an array, and the value is
+sketched and placed once for all of them. One set of bounds has to serve every
+group there, so it cuts the values into many small buckets instead.
 """
 
 from __future__ import annotations
@@ -37,6 +42,33 @@ from ..session import join_lookup
 
 VALUE_TYPE = "decimal(38,4)"
 
+# Buckets of about equal size for values that belong to several groups.
+SHARED_BUCKETS = 256
+
+
+def array_keys(df: DataFrame, keys: list[str] | tuple[str, ...]) -> list[str]:
+    """The keys whose column lists all groups that a row belongs to."""
+    return [k for k in keys if isinstance(df.schema[k].dataType, T.ArrayType)]
+
+
+def one_row_per_group(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
+    """Each row once for every group that it belongs to."""
+    for k in array_keys(df, keys):
+        df = df.withColumn(k, F.explode(k))
+    return df
+
+
+def _counts_per_group(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts ``c`` per ``keys``, with array keys resolved to single groups."""
+    if not array_keys(counts, keys):
+        return counts
+    return one_row_per_group(counts, keys).groupBy(*keys).agg(F.sum("c").alias("c"))
+
+
+def _key_field(values: DataFrame, key: str) -> T.StructField:
+    kind = values.schema[key].dataType
+    return T.StructField(key, kind.elementType if isinstance(kind, T.ArrayType) else kind)
+
 
 def metric_values(segments: DataFrame, group_keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Long format: one row per (segment, metric) with the metric as decimal(38,4)."""
@@ -82,7 +114,8 @@ def exact_percentiles(
 
     Returns ``keys..., percentile bigint, value``. Groups without a non-NULL
     value have no rows. ``values`` is read three times, so pass a
-    checkpointed frame.
+    checkpointed frame. Where a key is an array, the value counts in each group
+    that it lists, and the result has one row per group.
     """
     spark = values.sparkSession
     pcts = sorted({int(p) for p in percentiles})
@@ -90,38 +123,39 @@ def exact_percentiles(
     probes = []
     for p in pcts:
         probes += [min(1.0, max(0.0, p / 100 - 2 * eps)), min(1.0, max(0.0, p / 100 + 2 * eps))]
+    several = array_keys(values, keys)
+    if several:
+        probes = [i / SHARED_BUCKETS for i in range(SHARED_BUCKETS)]
+    sketched = [k for k in keys if k not in several]
 
     v = values.where(F.col("value").isNotNull()).withColumn("x", F.col("value").cast("double"))
 
     # Pass 1: one sketch per group, merged from map-side partial sketches.
-    sketches = v.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.percentile_approx("x", probes, accuracy).alias("q")
-    ).collect()
+    sketches = v.groupBy(*sketched).agg(F.percentile_approx("x", probes, accuracy).alias("q")).where("q is not null").collect()
     if not sketches:
         return _empty_result(spark, values, keys)
 
-    key_fields = [values.schema[k] for k in keys]
-    bound_rows, sizes, max_len = [], {}, 1
+    bound_rows, max_len = [], 1
     for row in sketches:
-        key = tuple(row[k] for k in keys)
-        b = _brackets([float(x) for x in row["q"]], pcts, eps)
-        bound_rows.append((*key, b))
-        sizes[key] = row["n"]
+        q = [float(x) for x in row["q"]]
+        b = sorted(set(q)) if several else _brackets(q, pcts, eps)
+        bound_rows.append((*[row[k] for k in sketched], b))
         max_len = max(max_len, len(b))
     bounds = spark.createDataFrame(
         bound_rows,
-        T.StructType([T.StructField(f.name, f.dataType) for f in key_fields] + [T.StructField("b", T.ArrayType(T.DoubleType()))]),
+        T.StructType([_key_field(values, k) for k in sketched] + [T.StructField("b", T.ArrayType(T.DoubleType()))]),
     )
-    placed = count_at_most(join_lookup(v, bounds, keys, len(bound_rows)), "x", "b", "pos", max_len).drop("b")
+    placed = count_at_most(join_lookup(v, bounds, sketched, len(bound_rows)), "x", "b", "pos", max_len).drop("b")
 
     # Pass 2: rows per bucket, which fixes the starting rank of every bucket.
     counts: dict[tuple, list[tuple[int, int]]] = {}
-    for row in placed.groupBy(*keys, "pos").agg(F.count("*").alias("c")).collect():
+    for row in _counts_per_group(placed.groupBy(*keys, "pos").agg(F.count("*").alias("c")), [*keys, "pos"]).collect():
         counts.setdefault(tuple(row[k] for k in keys), []).append((row["pos"], row["c"]))
 
     targets = []
-    for key, n in sizes.items():
-        buckets = sorted(counts.get(key, []))
+    for key, buckets in counts.items():
+        buckets.sort()
+        n = sum(c for _, c in buckets)
         for p in pcts:
             r = target_rank(p, n)
             before = 0
@@ -131,7 +165,7 @@ def exact_percentiles(
                     break
                 before += c
     target_schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in key_fields]
+        [_key_field(values, k) for k in keys]
         + [
             T.StructField("pos", T.IntegerType()),
             T.StructField("percentile", T.LongType()),
@@ -139,11 +173,11 @@ def exact_percentiles(
         ]
     )
     target_df = spark.createDataFrame(targets, target_schema)
-    needed = target_df.select(*keys, "pos").distinct()
+    needed = target_df.select(*sketched, "pos").distinct()
 
     # Pass 3: running counts of distinct values inside the needed buckets only.
-    inside = join_lookup(placed, needed, keys + ["pos"], len(targets), how="left_semi")
-    distinct_counts = inside.groupBy(*keys, "pos", "value").agg(F.count("*").alias("c"))
+    inside = join_lookup(placed, needed, sketched + ["pos"], len(targets), how="left_semi")
+    distinct_counts = _counts_per_group(inside.groupBy(*keys, "pos", "value").agg(F.count("*").alias("c")), [*keys, "pos", "value"])
     running = Window.partitionBy(*keys, "pos").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     distinct_counts = distinct_counts.withColumn("cum", F.sum("c").over(running))
     hit = join_lookup(distinct_counts, target_df, keys + ["pos"], len(targets)).where(
@@ -167,7 +201,7 @@ def approx_percentiles(
     that rounding never asks for the next rank.
     """
     pcts = sorted({int(p) for p in percentiles})
-    present = values.where(F.col("value").isNotNull())
+    present = one_row_per_group(values.where(F.col("value").isNotNull()), keys)
     probs = [max(0.0, p / 100 - 1e-9) for p in pcts]
     accuracy = 10 * accuracy
     agg = present.groupBy(*keys).agg(
@@ -186,7 +220,7 @@ def approx_percentiles(
 
 
 def _empty_result(spark, values: DataFrame, keys: list[str]) -> DataFrame:
-    fields = [values.schema[k] for k in keys] + [
+    fields = [_key_field(values, k) for k in keys] + [
         T.StructField("percentile", T.LongType()),
         T.StructField("value", T.DecimalType(38, 4)),
     ]

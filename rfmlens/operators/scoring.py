@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ..config import METRICS, QUARTILES, SKETCH_ACCURACY
 from ..functions.numeric import half_up_mean
 from ..session import join_lookup
-from .quantiles import approx_percentiles, cutpoint_rows, exact_percentiles, metric_values
+from .quantiles import approx_percentiles, cutpoint_rows, exact_percentiles, metric_values, one_row_per_group
 
 
 
@@ -81,13 +81,14 @@ def score_segments(
     Cut points are computed over all kept segments of each group of
     ``group_keys`` (none: one global set). They are a handful of numbers per
     group, so they travel as literals (one group) or as a broadcast lookup
-    keyed by group; segments are never shuffled for scoring.
+    keyed by group; segments are never shuffled for scoring. Where a group key is
+    an array, the segment is scored once in each group that it lists.
     ``approx`` takes p25..p75 from the sketch and p100 from the exact maximum.
     """
     group_keys = list(group_keys)
     pct = metric_percentiles(kept, group_keys, QUARTILES, method, accuracy)
     cuts = cutpoint_rows(pct, group_keys)
-    return attach_scores(kept, cuts, group_keys)
+    return attach_scores(one_row_per_group(kept, group_keys), cuts, group_keys)
 
 
 def attach_scores(kept: DataFrame, cuts: dict, group_keys: list[str]) -> DataFrame:

@@ -8,6 +8,8 @@ micro-batches and however often a batch is replayed.
 
 A micro-batch scores all of its deliveries in one job. Invoices that none of them
 touches are summed per segment once; only the touched ones are summed per delivery.
+A segment without touched invoices is measured once and placed once among the values
+that give the cut points, however many deliveries there are.
 """
 
 from __future__ import annotations
@@ -39,19 +41,23 @@ def _versions(invoices: DataFrame, accepted: DataFrame, window: ScoringWindow) -
 
 
 def _metrics_at(versions: DataFrame, deliveries: list[int]) -> DataFrame:
-    """Segment metrics at each delivery, keyed by ``batch_id``."""
+    """Segment metrics with the deliveries at which they hold, as the array ``batch_id``.
+
+    A segment that none of the deliveries touches has one row for all of them.
+    """
     first, last = deliveries[0], deliveries[-1]
-    held = versions.where((F.coalesce("since", F.lit(first)) <= last) & (F.coalesce("until", F.lit(last + 1)) > first))
-    always = (F.coalesce("since", F.lit(first)) <= first) & (F.coalesce("until", F.lit(last + 1)) > last)
-    sums = lambda n: (F.sum(n).alias("n"), F.sum("value").alias("value"), F.sum("units").alias("units"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-    at = F.array(*[F.lit(d).cast("bigint") for d in deliveries])
-    one = F.col("invoice_no").isNotNull().cast("bigint")
-    columns = ["batch_id", *KEYS, "n", "value", "units", "first_ts", "last_ts"]
-    unmoved = held.where(always).withColumn("n", one).groupBy(*KEYS).agg(*sums("n")).withColumn("batch_id", F.explode(at))
-    moved = held.where(~always).withColumn("n", one).withColumn("batch_id", F.explode(at))
-    moved = moved.where((F.coalesce("since", F.lit(first)) <= F.col("batch_id")) & (F.coalesce("until", F.lit(last + 1)) > F.col("batch_id")))
-    both = unmoved.select(*columns).unionByName(moved.select(*columns)).groupBy("batch_id", *KEYS).agg(*sums("n"))
-    return both.select(
+    since, until = F.coalesce("since", F.lit(first)), F.coalesce("until", F.lit(last + 1))
+    held = versions.where((since <= last) & (until > first)).withColumn("n", F.col("invoice_no").isNotNull().cast("bigint"))
+    always = (since <= first) & (until > last)
+    sums = [F.sum("n").alias("n"), F.sum("value").alias("value"), F.sum("units").alias("units"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    at = [F.lit(d).cast("bigint") for d in deliveries]
+    moved = held.where(~always).withColumn("batch_id", F.explode(F.array(*at))).where((since <= F.col("batch_id")) & (until > F.col("batch_id")))
+    moved = stable(moved.groupBy(F.array("batch_id").alias("batch_id"), *KEYS).agg(*sums), "touched-segments")
+    touched = moved.select(*KEYS).distinct().withColumn("touched", F.lit(True))
+    unmoved = join_lookup(held.where(always).groupBy(*KEYS).agg(*sums), touched, KEYS, touched.count(), "left")
+    rows = F.when(F.col("touched"), F.array(*[F.array(d) for d in at])).otherwise(F.array(F.array(*at)))
+    unmoved = unmoved.withColumn("batch_id", F.explode(rows)).drop("touched")
+    return unmoved.unionByName(moved).groupBy("batch_id", *KEYS).agg(*sums).select(
         "batch_id", *KEYS, F.col("n").alias("frequency"), F.col("value").cast("decimal(38,4)").alias("monetary"), F.col("units").alias("total_quantity"),
         F.col("first_ts").alias("cohort_date"), F.col("last_ts").alias("last_order_date"),
     )
@@ -59,16 +65,20 @@ def _metrics_at(versions: DataFrame, deliveries: list[int]) -> DataFrame:
 
 def changes_between(detail: DataFrame, deliveries: list[int]) -> DataFrame:
     """Segments whose persona differs between one delivery and the next; null where a segment is not kept."""
-    following = F.element_at(F.create_map(*[F.lit(d).cast("bigint") for pair in zip(deliveries, deliveries[1:]) for d in pair]), F.col("batch_id"))
-    personas = detail.select("batch_id", *KEYS, "customer_persona")
-    after = personas.where(F.col("batch_id") > deliveries[0]).withColumnRenamed("customer_persona", "persona_after")
-    before = personas.where(F.col("batch_id") < deliveries[-1]).select(
-        following.alias("b"), F.col("customer_id").alias("c"), F.col("country").alias("l"), F.col("customer_persona").alias("persona_before"))
-    same = (F.col("batch_id") == F.col("b")) & (F.col("customer_id") == F.col("c")) & F.col("country").eqNullSafe(F.col("l"))
-    return after.join(before, same, "full").where(~F.col("persona_before").eqNullSafe(F.col("persona_after"))).select(
-        F.coalesce("batch_id", "b").alias("batch_id"), F.coalesce("customer_id", "c").alias("customer_id"),
-        F.when(F.col("batch_id").isNull(), F.col("l")).otherwise(F.col("country")).alias("country"), "persona_before", "persona_after",
+    following = F.create_map(*[F.lit(d).cast("bigint") for pair in zip(deliveries, deliveries[1:]) for d in pair])
+    over = Window.partitionBy(*KEYS).orderBy("batch_id")
+    personas = detail.select("batch_id", *KEYS, F.col("customer_persona").alias("persona")).withColumns(
+        {"earlier": F.lag("batch_id").over(over), "persona_earlier": F.lag("persona").over(over), "later": F.lead("batch_id").over(over)}
+    )
+    none, after = F.lit(None).cast("string"), F.element_at(following, F.col("batch_id"))
+    came = F.struct(
+        F.when(F.col("batch_id") > deliveries[0], F.col("batch_id")).alias("batch_id"),
+        F.when(F.element_at(following, F.col("earlier")) == F.col("batch_id"), F.col("persona_earlier")).alias("persona_before"),
+        F.col("persona").alias("persona_after"),
     )
+    left = F.struct(F.when(~after.eqNullSafe(F.col("later")), after).alias("batch_id"), F.col("persona").alias("persona_before"), none.alias("persona_after"))
+    changes = personas.select(*KEYS, F.inline(F.array(came, left))).where(F.col("batch_id").isNotNull() & ~F.col("persona_before").eqNullSafe(F.col("persona_after")))
+    return changes.select("batch_id", *KEYS, "persona_before", "persona_after")
 
 
 def run_persona_changes(
@@ -99,7 +109,7 @@ def run_persona_changes(
         accepted = spark.read.schema(f"{FEED_ACCEPTED_SCHEMA.toDDL()}, epoch bigint").parquet(f"{table_dir}/accepted").where(F.col("epoch") <= epoch_id)
         metrics = _metrics_at(_versions(invoices, accepted, window), deliveries)
         kept = stable(kept_from_metrics(metrics, window.as_of_ts), "kept-by-delivery")
-        detail = stable(detail_from_kept(kept, rules, ["batch_id"]).select("batch_id", *DETAIL_COLUMNS), "detail-by-delivery")
+        detail = detail_from_kept(kept, rules, ["batch_id"]).select("batch_id", *DETAIL_COLUMNS)
         write_epoch(changes_between(detail, deliveries), f"{table_dir}/changes", epoch_id)
         write_version(detail.where(F.col("batch_id") == new[-1]).drop("batch_id"), f"{table_dir}/detail", epoch_id)
 

@@ -98,3 +98,15 @@ def test_approx_percentiles_small_and_large_groups_together(spark):
     for k in range(101):
         positions = [i + 1 for i, v in enumerate(ordered) if v == got["big"][k]]
         assert any(abs(p - target_rank(k, n)) <= n / 1000 for p in positions)
+
+
+def test_value_in_several_groups_counts_in_each(spark):
+    rng = random.Random(5)
+    rows = [(sorted(rng.sample(range(6), rng.randint(1, 5))), m, Decimal(rng.choice([0, rng.randint(-900, 900000)])).scaleb(-4)) for m in "xy" for _ in range(1500)]
+    rows += [([0], "x", None), ([7], "x", None), ([8], "x", Decimal("3.0000"))]
+    df = spark.createDataFrame(rows, "g array<bigint>, m string, value decimal(38,4)")
+    got = {}
+    for r in exact_percentiles(df, ["g", "m"], [0, 25, 50, 75, 100]).collect():
+        got.setdefault((r["g"], r["m"]), {})[r["percentile"]] = r["value"]
+    groups = {(g, m) for gs, m, v in rows for g in gs if v is not None}
+    assert got == {(g, m): _brute([v for gs, mm, v in rows if mm == m and g in gs], [0, 25, 50, 75, 100]) for g, m in groups}
