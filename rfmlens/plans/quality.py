Repair of invoice lines (invoice_lines_repair): read the table in tasks of bounded size

Symptom: the repair spilled 3,877 MB to disk on 105 million lines (751 MB of Parquet).
Evidence: Spark cut the scan by size on disk, so each of 19 tasks held over 5 million decoded lines (973 MB) to sort them for the shuffle.
Fix: the number of reading tasks follows the number of lines while the repaired table is written; the lines are counted before the country join, not after it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1052 -> 953 s, shuffle 4.75 -> 4.77 GB, spill 3.60 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 1040 -> 168 MB; at 6 GB of input CPU 4582 -> 4214 s, shuffle 29.42 -> 30.26 GB, spill 23.01 -> 0.00 GB, read 9.65 -> 9.61 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 1107 -> 436 MB; with hot keys, at 1 GB of input CPU 1202 -> 929 s, shuffle 5.01 -> 5.03 GB, spill 3.50 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 1007 -> 168 MB.

@@ -22,20 +22,23 @@ HISTORY_LAST_SECOND = "2011-12-09 23:59:59"
 LARGE_INVOICE_SHARE = 0.01
 # Lines that a task groups at once, some 100 MB. Larger tables take more tasks, not more memory.
 TASK_LINES = 200_000
+# Lines that a task reads and deals to those tasks, some 70 MB.
+READ_LINES = 500_000
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, n_lines: int | None = None) -> DataFrame:
     """Each distinct line (NULL equal to NULL) with its number of ``copies``.
 
     Lines are dealt by invoice before they are grouped. Few lines have copies, so
     grouping them first would hold nearly every line of a task in memory. The lines
     of an invoice share most of their values: side by side they take little room.
-    The number of parts follows the number of lines.
+    The number of parts follows the number of lines, ``n_lines`` where it is known.
     """
+    n_lines = lines.count() if n_lines is None else n_lines
     large = [n for n in lines.stat.freqItems(["invoice_no"], LARGE_INVOICE_SHARE).first()[0] if n is not None]
     own_home = F.col("invoice_no").isNotNull() & ~F.col("invoice_no").isin(large)
     home = F.when(own_home, F.xxhash64("invoice_no")).otherwise(F.xxhash64(*INVOICE_LINE_COLUMNS))
-    dealt = lines.withColumn("__home", home).repartition(math.ceil(lines.count() / TASK_LINES) or 1, "__home")
+    dealt = lines.withColumn("__home", home).repartition(math.ceil(n_lines / TASK_LINES) or 1, "__home")
     return dealt.groupBy("__home", *INVOICE_LINE_COLUMNS).agg(F.count("*").alias("copies")).drop("__home")
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import country_normal_form
-from ..session import join_lookup, new_output_dir, stable
+from ..session import join_lookup, new_output_dir, reading_in_tasks, stable
 from ..sources import tables
 from ..sources.tables import INVOICE_LINE_COLUMNS, INVOICE_LINES_SCHEMA
 from .detail import persona_detail_of
-from .quality import distinct_lines
+from .quality import READ_LINES, distinct_lines
 
 
 def country_repairs(lines: DataFrame) -> DataFrame:
@@ -41,8 +43,10 @@ def invoice_lines_repair(spark: SparkSession, tables_dir: str, out_dir: str | No
     repairs = stable(country_repairs(lines), "country-repairs")
     n_repairs = repairs.count()
     out = out_dir or new_output_dir(spark, "invoice-lines-repaired")
-    repaired = distinct_lines(with_repaired_country(lines, repairs, n_repairs).select(*INVOICE_LINE_COLUMNS))
-    repaired.select(*INVOICE_LINE_COLUMNS).write.mode("errorifexists").parquet(out)
+    n_lines = lines.count()  # repairing countries adds and removes no line
+    repaired = distinct_lines(with_repaired_country(lines, repairs, n_repairs).select(*INVOICE_LINE_COLUMNS), n_lines)
+    with reading_in_tasks(spark, math.ceil(n_lines / READ_LINES)):
+        repaired.select(*INVOICE_LINE_COLUMNS).write.mode("errorifexists").parquet(out)
 
     columns = ["customer_id", "country", "customer_persona", "monetary"]
     given = with_repaired_country(persona_detail_of(lines, rules).select(*columns), repairs, n_repairs)

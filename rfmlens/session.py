@@ -104,6 +104,26 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
         _stages.reset(token)
 
 
+@contextmanager
+def reading_in_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Read files in about ``tasks`` tasks or more inside the ``with`` block, as far as their row groups allow.
+
+    Spark deals files to tasks by their size on disk. Rows that compress well are many
+    times larger once read, so a task that shuffles them whole would have to spill.
+    The rows must be written or collected before the block ends.
+    """
+    key = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(max(tasks, int(before or spark.sparkContext.defaultParallelism))))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def join_lookup(
     big: DataFrame,
     small: DataFrame,

@@ -5,9 +5,12 @@ import uuid
 from datetime import datetime
 from decimal import Decimal
 
-from rfmlens.plans import quality
+import pytest
+
+from rfmlens.plans import quality, repair
 from rfmlens.plans.quality import distinct_lines
 from rfmlens.plans.repair import country_repairs, invoice_lines_repair
+from rfmlens.session import reading_in_tasks
 from rfmlens.sources.tables import INVOICE_LINES_SCHEMA
 
 
@@ -47,3 +50,32 @@ def test_larger_tables_are_grouped_in_more_tasks(spark, monkeypatch):
     held = quality.distinct_lines(lines).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     assert len(held) == 20 and sum(held) == 2000 and max(held) < 200
     assert quality.distinct_lines(lines.where("false")).count() == 0
+
+
+def test_repaired_lines_are_read_in_more_tasks_than_files_need(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(repair, "READ_LINES", 10)
+    base, key = f"{scratch}/{uuid.uuid4().hex}", "spark.sql.files.minPartitionNum"
+    lines = [_line(str(n), n, "EIRE") for n in range(600)]
+    spark.createDataFrame(lines, INVOICE_LINES_SCHEMA).repartition(60).write.parquet(f"{base}/invoice_lines.parquet")
+    os.symlink(os.path.join(data_root, "sf0.001", "persona_rules.parquet"), f"{base}/persona_rules.parquet")
+    spark.sparkContext.setJobGroup(base, "repair")
+    invoice_lines_repair(spark, base, f"{base}/out")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(s) for job in seen.getJobIdsForGroup(base) for s in seen.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) == 60
+    assert spark.read.parquet(f"{base}/out").count() == 600 and spark.conf.get(key, None) is None
+
+
+def test_reading_in_tasks_gives_the_setting_back(spark):
+    key = "spark.sql.files.minPartitionNum"
+    spark.conf.set(key, "70")
+    try:
+        with pytest.raises(RuntimeError), reading_in_tasks(spark, 5):
+            assert spark.conf.get(key) == "70"  # never fewer tasks than set
+            raise RuntimeError("the work failed")
+        with reading_in_tasks(spark, 90):
+            assert spark.conf.get(key) == "90"
+        assert spark.conf.get(key) == "70"
+    finally:
+        spark.conf.unset(key)
