Copies of invoice lines (duplicate_line_groups): read the table in tasks of bounded size

Symptom: finding the copies spilled 4,109 MB to disk on 105 million lines (751 MB of Parquet).
Evidence: each of 19 reading tasks sorted over 5 million whole lines for the shuffle and held 671 MB.
Fix: the number of reading tasks follows the number of lines. For that the copies found are stored and read back, so reading the result twice no longer shuffles the table twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 603 -> 625 s, shuffle 4.22 -> 4.24 GB, spill 3.60 -> 0.00 GB, read 0.70 -> 0.78 GB, longest task 12 -> 2 s, peak JVM execution memory of a task 1007 -> 117 MB; at 6 GB of input CPU 2632 -> 2920 s, shuffle 26.10 -> 26.94 GB, spill 24.76 -> 0.00 GB, read 4.22 -> 4.67 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 1040 -> 117 MB; with hot keys, at 1 GB of input CPU 565 -> 599 s, shuffle 4.28 -> 4.30 GB, spill 3.50 -> 0.00 GB, read 0.74 -> 0.79 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 973 -> 117 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import percent
 from ..functions.text import country_normal_form
 from ..functions.timefn import ntz
+from ..session import reading_in_tasks, stable
 from ..sources import tables
 from ..sources.tables import INVOICE_LINE_COLUMNS
 from .history import HISTORY_START
@@ -76,8 +77,14 @@ def invoice_lines_quality_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def duplicate_line_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines occurring more than once, exactly alike (NULL equal to NULL), with their number of copies."""
-    return distinct_lines(tables.invoice_lines(spark, tables_dir)).where(F.col("copies") > 1)
+    """Lines occurring more than once, exactly alike (NULL equal to NULL), with their number of copies.
+
+    They are stored, so that reading the result again does not shuffle the table again.
+    """
+    lines = tables.invoice_lines(spark, tables_dir)
+    n_lines = lines.count()
+    with reading_in_tasks(spark, math.ceil(n_lines / READ_LINES)):
+        return stable(distinct_lines(lines, n_lines).where(F.col("copies") > 1), "duplicate-lines")
 
 
 def inconsistent_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:

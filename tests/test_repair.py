@@ -79,3 +79,18 @@ def test_reading_in_tasks_gives_the_setting_back(spark):
         assert spark.conf.get(key) == "70"
     finally:
         spark.conf.unset(key)
+
+
+def test_copies_are_found_in_tasks_of_bounded_size_and_read_back(spark, scratch, monkeypatch):
+    monkeypatch.setattr(quality, "READ_LINES", 10)
+    base = f"{scratch}/{uuid.uuid4().hex}"
+    lines = [_line(str(n), n, "EIRE") for n in range(590)] + [_line(None, None, None)] * 3 + [_line("7", 7, "EIRE")] * 7
+    spark.createDataFrame(lines, INVOICE_LINES_SCHEMA).repartition(60).write.parquet(f"{base}/invoice_lines.parquet")
+    spark.sparkContext.setJobGroup(base, "copies")
+    found = quality.duplicate_line_groups(spark, base)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(s) for job in seen.getJobIdsForGroup(base) for s in seen.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) == 60
+    assert {(r["invoice_no"], r["customer_id"], r["copies"]) for r in found.collect()} == {(None, None, 3), ("7", 7, 8)}
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
