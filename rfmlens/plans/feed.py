@@ -78,8 +78,12 @@ def merge_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def merged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged invoice lines (lazy): the table after applying the whole feed."""
-    accepted = FD.typed_rows(validated_feed(spark, tables_dir))
+    """Merged invoice lines (lazy): the table after applying the whole feed.
+
+    The merge reads the accepted rows twice. They are stored, as checking and parsing
+    a row of text costs far more than reading its typed values back.
+    """
+    accepted = stable(FD.typed_rows(validated_feed(spark, tables_dir)), "feed-accepted")
     return merge_lines(tables.invoice_lines(spark, tables_dir), accepted)
 
 

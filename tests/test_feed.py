@@ -1,9 +1,10 @@
 """Feed parsing and quarantine on hand-written export rows (all values made up for the test)."""
 
+import uuid
 from datetime import datetime
 from decimal import Decimal
 
-from rfmlens.plans.feed import merge_lines, winning_feed_rows
+from rfmlens.plans.feed import merge_lines, merged_lines, winning_feed_rows
 from rfmlens.sources import feed as FD
 from rfmlens.sources.tables import INVOICE_FEED_SCHEMA, INVOICE_LINES_SCHEMA
 
@@ -81,6 +82,20 @@ def test_merge_replaces_whole_invoices_and_is_idempotent(spark):
     assert sorted((r["invoice_no"] or "", r["quantity"]) for r in again.collect()) == got
 
 
+def test_merge_checks_each_feed_row_once(spark, scratch):
+    base, d = f"{scratch}/{uuid.uuid4().hex}", datetime(2011, 11, 20, 10, 0)
+    lines = [("500", "A", "X", 1, d, Decimal("1"), 1, "UK"), (None, None, None, None, None, None, None, None)]
+    twice = _row(2, 4, invoice_no="500", quantity="8")
+    feed = [_row(1, 3, invoice_no="500"), twice, twice, _row(3, 4, invoice_no=None), _row(4, 5, invoice_no="500", quantity="x"), _row(5, 5, invoice_no="900", description=None)]
+    spark.createDataFrame(lines, INVOICE_LINES_SCHEMA).write.parquet(f"{base}/invoice_lines.parquet")
+    spark.createDataFrame(feed, INVOICE_FEED_SCHEMA).write.parquet(f"{base}/invoice_feed.parquet")
+    merged = merged_lines(spark, base)
+    assert sorted((r["invoice_no"] or "", r["quantity"] or 0) for r in merged.collect()) == [("", 0), ("500", 8), ("500", 8), ("900", 6)]
+    # The raw text is parsed and stored before; nothing that reads the merged lines parses it again.
+    read = merged.inputFiles()
+    assert any("invoice_lines.parquet" in f for f in read) and not any("invoice_feed.parquet" in f for f in read)
+
+
 def test_all_white_space_around_checked_fields_is_trimmed(spark):
     """A vertical tab, a next-line character and a line separator count like spaces, in every checked field."""
     spaces = ["\v", "\u0085", "\u2028", "\u00a0", "\u3000", "\n"]
